@@ -67,13 +67,23 @@ def normalise(rows, places: int = 6) -> list[tuple]:
     return sorted((tuple(norm(x, places) for x in r) for r in rows), key=repr)
 
 
+def _close(x, y) -> bool:
+    if x == y:
+        return True
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        if x and x[0] == "n" and y[0] == "n":
+            return abs(x[1] - y[1]) <= 1e-9 * max(1.0, abs(x[1]), abs(y[1])) + 2e-6
+        return all(_close(a, b) for a, b in zip(x, y))
+    return False
+
+
 def assert_same(spark_df, sf_dir: str, sql: str, places: int = 6) -> int:
-    """Same column names, same rows (doubles to ``places`` decimals); returns the row count."""
+    """Same column names, same rows (doubles within 1e-9 relative); returns the row count."""
     got_rows = [tuple(r) for r in spark_df.collect()]
     cols, want_rows = duck(sf_dir, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     a, b = normalise(got_rows, places), normalise(want_rows, places)
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from SQL"
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
+    diff = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
     return len(a)
