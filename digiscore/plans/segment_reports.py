@@ -352,3 +352,27 @@ def daily_metrics_history(spark: SparkSession, sf_dir: str, cal: Calendar = Cale
 
 
 DAILY_METRICS_HISTORY_SQL = _metrics_sql(f"dt BETWEEN '{CAL.history_start}' AND '{RUN_DATE}'")
+
+
+def computed_alarm_board(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar(), monitor: MonitorConfig = MonitorConfig()) -> DataFrame:
+    """The three alarm rules evaluated on the job's own metrics table over the history window."""
+    from digiscore.operators import alarms
+
+    rows = daily_metrics_history(spark, sf_dir, cal).where(F.col("segment").isNull())
+    grid = alarms.day_grid(spark, cal.history_dates())
+    return alarms.alarm_states(alarms.alarm_inputs(rows), grid, monitor).select(
+        "dt", "missing_run", "psi_high", "churn_high", "any_alarm"
+    )
+
+
+COMPUTED_ALARM_BOARD_SQL = f"""
+WITH mh AS ({DAILY_METRICS_HISTORY_SQL}),
+i AS (SELECT dt, sum(CASE WHEN metric = 'RunCompleted' THEN value END) AS run_sum,
+             avg(CASE WHEN metric = 'PSI_CDI' THEN value END) AS psi_avg,
+             avg(CASE WHEN metric = 'Segment_Churn' THEN value END) AS churn_avg
+      FROM mh WHERE segment IS NULL GROUP BY dt),
+d AS (SELECT strftime(x, '%Y-%m-%d') AS dt FROM range(DATE '{CAL.history_start}', DATE '{RUN_DATE}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(x)),
+st AS (SELECT d.dt, coalesce(run_sum, 0.0) < 1 AS missing_run, coalesce(psi_avg > 0.2, false) AS psi_high,
+              coalesce(churn_avg > 0.25, false) AS churn_high FROM d LEFT JOIN i USING (dt))
+SELECT dt, missing_run, psi_high, churn_high, missing_run OR psi_high OR churn_high AS any_alarm FROM st
+"""
