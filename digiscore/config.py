@@ -89,6 +89,8 @@ class ModelConfig:
     training_partitions: int = 90
     max_iter: int = 50
     tol: float = 1e-6
+    # Probe rows of the training silhouette; a larger training set gets an estimate.
+    silhouette_probes: int = 2048
 
 
 @dataclass(frozen=True)

@@ -113,3 +113,87 @@ class DailyJob:
 
     def previous(self, day: str) -> str:
         return shift_date(day, -1)
+
+    # ---- model ----------------------------------------------------------
+    def training_dates(self, day: str, n: int | None = None, source=None) -> list[str]:
+        from digiscore.plans.training import training_window
+
+        n = n or self.settings.model.training_partitions
+        src = source or self.raw
+        customers = src.slice("customers", None, day)
+        first = customers.agg(F.min("ingest_date")).first()[0]
+        if first is None:
+            raise EmptyInputError(f"no customer drops up to {day}")
+        return sorted(r["dt"] for r in training_window(customers, day, n, first).collect())
+
+    def train(self, day: str, n: int | None = None, source=None):
+        """Fit the model on the latest feature partitions up to ``day``; save it and its report."""
+        from digiscore.plans.training import fit_segment_model, save_model
+
+        dates = self.training_dates(day, n, source)
+        if not dates:
+            raise EmptyInputError(f"no feature partitions up to {day}")
+        feats = self.build_feature_history(dates, source)
+        require_rows(feats, f"training features up to {day}")
+        result = fit_segment_model(feats, self.settings.model)
+        save_model(result, self.warehouse.model_path(day), self.spark)
+        return result
+
+    # ---- segments -------------------------------------------------------
+    def assign_segments(self, day: str) -> DataFrame:
+        """Label the day's features with the model saved for ``day``, apply hysteresis, publish."""
+        from digiscore.operators.segments import apply_hysteresis
+        from digiscore.plans.training import load_model, predict
+
+        feats = self.warehouse.features.read_day(day)
+        if feats is None:
+            raise EmptyInputError(f"no features for {day}")
+        require_rows(feats, f"features of {day}")
+        scores = self.warehouse.cdi_daily.read_day(day)
+        if scores is None:
+            raise EmptyInputError(f"no scores for {day}")
+        model = load_model(self.warehouse.model_path(day))
+        labelled = predict(model, feats, ["customer_id"] + [c for c in feats.columns if c != "customer_id"])
+        today = labelled.join(scores.select("customer_id", "cdi"), "customer_id", "left").select(
+            "customer_id", F.coalesce("cdi", F.lit(0)).alias("cdi"), F.col("segment").alias("label")
+        )
+        yesterday = self.warehouse.segments.read_day(self.previous(day))
+        published = apply_hysteresis(today, yesterday, self.settings.monitor.hysteresis_delta)
+        table = self.warehouse.segments
+        table.write(published, day)
+        return table.read_day(day)
+
+    # ---- metrics --------------------------------------------------------
+    def daily_metrics(self, day: str) -> DataFrame:
+        """Metric rows of ``day`` over the published segments, replacing an earlier run's rows."""
+        from digiscore.plans.history import metrics_for, write_metrics
+
+        segs = self.warehouse.segments.read([self.previous(day), day])
+        require_rows(segs.where(F.col("dt") == day), f"segments of {day}")
+        return write_metrics(self.warehouse.metrics, metrics_for(segs, [day], self.settings.monitor), [day])
+
+    # ---- whole day ------------------------------------------------------
+    def run_day(self, day: str) -> DataFrame:
+        """Curate, build features, score, train, assign and measure one date, each stage reading the last.
+
+        Drops up to ``day`` that were never curated are curated first, since
+        the features read 90 drops and training reads 90 feature dates.
+        """
+        self.curate_day(day)
+        curated = self.curated()
+        done = set(self.warehouse.curated("customers").dates())
+        first = self.raw.table("customers").agg(F.min("ingest_date")).first()[0]
+        missing = [d for d in _dates(first, day) if d not in done]
+        if missing:
+            self.curate(missing)
+        self.build_features(day, source=curated)
+        self.score(day)
+        self.train(day, source=curated)
+        self.assign_segments(day)
+        return self.daily_metrics(day)
+
+
+def _dates(first: str, last: str) -> list[str]:
+    from digiscore.config import date_range
+
+    return date_range(first, last)
