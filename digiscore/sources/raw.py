@@ -56,7 +56,13 @@ class RawDrops:
         else:
             csv_glob = f"{self.root}/ingest_date=*/{name}.csv"
             try:
-                df = self.spark.read.option("header", True).option("basePath", self.root).csv(csv_glob)
+                df = (
+                    self.spark.read.option("header", True)
+                    .option("ignoreLeadingWhiteSpace", False)
+                    .option("ignoreTrailingWhiteSpace", False)
+                    .option("basePath", self.root)
+                    .csv(csv_glob)
+                )
             except Exception as exc:  # the analysis error of an empty glob
                 raise MissingInputError(f"no raw input for table {name!r} under {self.root}") from exc
         if columns is None:
@@ -73,7 +79,12 @@ class RawDrops:
             csv_path = f"{self.root}/ingest_date={day}/{name}.csv"
             if not _exists(self.spark, csv_path):
                 raise MissingInputError(f"drop {day} has no {name}.csv under {self.root}")
-            df = self.spark.read.option("header", True).csv(csv_path)
+            df = (
+                self.spark.read.option("header", True)
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
+                .csv(csv_path)
+            )
             cols = RAW_COLUMNS[name]
             missing = [c for c in cols if c not in df.columns]
             if missing:

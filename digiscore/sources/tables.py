@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# CSV options that keep text exact: no trimming of leading or trailing spaces.
+# Null is written as \N so that it stays apart from the empty string.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
+EXACT_TEXT_WRITE = {**EXACT_TEXT, "emptyValue": '""'}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -84,7 +89,7 @@ class DatedTable:
         out = df.select(*[F.col(c).cast(self.schema[c].dataType) for c in cols])
         writer = out.write.mode("overwrite")
         if self.fmt == "csv":
-            writer.option("header", True).csv(self.partition_path(day))
+            writer.option("header", True).options(**EXACT_TEXT_WRITE).csv(self.partition_path(day))
         else:
             writer.parquet(self.partition_path(day))
 
@@ -101,7 +106,7 @@ class DatedTable:
         )
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt")
         if self.fmt == "csv":
-            writer.option("header", True).csv(self.root)
+            writer.option("header", True).options(**EXACT_TEXT_WRITE).csv(self.root)
         else:
             writer.parquet(self.root)
         for day in days:
@@ -116,7 +121,7 @@ class DatedTable:
             return None
         reader = self.spark.read.schema(self.schema)
         if self.fmt == "csv":
-            return reader.option("header", True).csv(self.partition_path(day))
+            return reader.option("header", True).options(**EXACT_TEXT).csv(self.partition_path(day))
         return reader.parquet(self.partition_path(day))
 
     def read(self, days: list[str] | None = None) -> DataFrame:
@@ -128,5 +133,5 @@ class DatedTable:
         reader = self.spark.read.schema(full).option("basePath", self.root)
         paths = [self.partition_path(d) for d in days]
         if self.fmt == "csv":
-            return reader.option("header", True).csv(paths)
+            return reader.option("header", True).options(**EXACT_TEXT).csv(paths)
         return reader.parquet(*paths)
