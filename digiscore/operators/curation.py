@@ -22,7 +22,8 @@ def drop_counts(table: str, curated: DataFrame, by_drop: bool) -> DataFrame:
     ``bad_ts`` is null for the tables without an event time.
     """
     ts = TIMESTAMP_COLUMN.get(table)
-    bad = F.sum(F.when(F.col(ts).isNull(), 1).otherwise(0)).cast("bigint") if ts else F.lit(None).cast("bigint")
+    bad_sum = F.coalesce(F.sum(F.when(F.col(ts).isNull(), 1).otherwise(0)), F.lit(0)) if ts else None
+    bad = bad_sum.cast("bigint") if ts else F.lit(None).cast("bigint")
     keys = ["ingest_date"] if by_drop else []
     return (
         curated.groupBy(*keys)

@@ -65,8 +65,12 @@ class DailyJob:
         """Curate one drop: every input must exist; seven report rows."""
         for table in RAW_TABLES:
             self.raw.drop(table, day)  # raises when the drop lacks the input
-        per_drop = self.curate([day])
-        return per_drop.where(F.col("ingest_date") == F.lit(day)).drop("ingest_date")
+        self.curate([day])
+        parts = [drop_counts(t, self.warehouse.curated(t).read_day(day), by_drop=False) for t in RAW_TABLES]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def curated(self) -> CuratedDrops:
         return CuratedDrops(self.warehouse)
