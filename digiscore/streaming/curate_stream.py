@@ -52,7 +52,7 @@ def run_curation(
 def curated_drop_report(warehouse: Warehouse, tables=RAW_TABLES) -> DataFrame:
     """Rows and unparsable timestamps per table and curated drop."""
     parts = []
-    for t in tables:
+    for t in tables or ():
         cur = warehouse.curated(t).read().withColumn("ingest_date", F.col("dt"))
         parts.append(drop_counts(t, cur, by_drop=True))
     return reduce(lambda a, b: a.unionByName(b), parts)
