@@ -87,10 +87,10 @@ class ModelConfig:
     clusters: int = 4
     seed: int = 42
     training_partitions: int = 90
-    max_iter: int = 50
-    tol: float = 1e-6
+    max_iter: int = 30
+    tol: float = 1e-4
     # Probe rows of the training silhouette; a larger training set gets an estimate.
-    silhouette_probes: int = 2048
+    silhouette_probes: int = 1024
 
 
 @dataclass(frozen=True)
