@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from digiscore.config import (
     ACTIVITY_WINDOW_DROPS,
+    date_range,
     DIGITAL_RESOLUTION_CHANNELS,
     DIGITAL_TRADE_CHANNELS,
     ELECTRONIC_DELIVERY,
@@ -30,7 +31,7 @@ from digiscore.config import (
     shift_date,
 )
 from digiscore.functions.columns import day_number, flag_in, parse_number, safe_ratio, zero_fill
-from digiscore.operators.snapshot import customer_snapshot, snapshot_grid
+from digiscore.operators.snapshot import TIE_BREAK, customer_snapshot, valid_customer_rows
 from digiscore.sources.raw import RawDrops
 
 
@@ -147,11 +148,17 @@ def build_features(raw: RawDrops, run_date: str) -> DataFrame:
 
 
 # Additive daily activity measures, summed over the 90-drop window of a run date.
+# Notionals are split into a finite sum and counts of NaN and infinite values, so
+# that window sums can be formed as differences of running sums without a NaN or
+# an infinity outside the window leaking into it.
 _DAILY_MEASURES = (
     "t_total",
     "t_digital",
     "n_sum",
     "n_count",
+    "n_nan",
+    "n_pos_inf",
+    "n_neg_inf",
     "logins",
     "webinars",
     "k_total",
@@ -167,18 +174,26 @@ def _daily_rows(df: DataFrame, **measures: Column) -> DataFrame:
     return _known(df).select(*cols)
 
 
+def _flag(cond: Column) -> Column:
+    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+
 def daily_activity(raw: RawDrops, first: str, last: str) -> DataFrame:
     """One row per (customer_id, drop) with the drop's additive activity measures.
 
     Statements rows (every drop up to ``last``) carry the daily electronic flag.
     """
     notional = parse_number("notional")
+    finite = notional.isNotNull() & ~F.isnan(notional) & (F.abs(notional) != F.lit(float("inf")))
     trades = _daily_rows(
         raw.slice("trades", first, last),
         t_total=F.lit(1),
         t_digital=flag_in("channel", DIGITAL_TRADE_CHANNELS),
-        n_sum=notional,
-        n_count=F.when(notional.isNotNull(), F.lit(1)).otherwise(F.lit(0)),
+        n_sum=F.when(finite, notional),
+        n_count=_flag(notional.isNotNull()),
+        n_nan=_flag(F.isnan(notional)),
+        n_pos_inf=_flag(notional == F.lit(float("inf"))),
+        n_neg_inf=_flag(notional == F.lit(float("-inf"))),
     )
     logins = _daily_rows(
         raw.slice("channel_events", first, last).where(F.col("event") == F.lit(LOGIN_EVENT)),
@@ -204,61 +219,120 @@ def daily_activity(raw: RawDrops, first: str, last: str) -> DataFrame:
 
 
 def build_feature_history(raw: RawDrops, run_dates: Sequence[str], drops: int = ACTIVITY_WINDOW_DROPS) -> DataFrame:
-    """Feature tables of many run dates: one row per (customer_id, dt), ``asof_date`` = ``dt``."""
+    """Feature tables of many run dates: one row per (customer_id, dt), ``asof_date`` = ``dt``.
+
+    Features change only on a few days per customer, so they are computed at
+    those change points and then spread over the days between them:
+
+    * a drop's activity counts from its own day (or the first run date) until
+      ``drops`` days later: it adds its measures on the first of those days and
+      subtracts them on the day after the last one;
+    * a customer record takes effect on its drop (or the first run date) and
+      holds until the next record; statements only ever switch the electronic
+      flag on;
+    * the change points of a customer are aggregated per day, a running sum
+      per customer (updated row by row, never re-aggregated) gives the values
+      from each change point on, and each point is expanded to the run dates
+      up to the next one, from the customer's first record on.
+
+    The work is proportional to the daily rows plus the output rows; no
+    customer sends more than a few rows per drop through the shuffle, however
+    much activity it has.
+    """
     dates = sorted(set(run_dates))
+    if not dates:
+        raise ValueError("no run dates")
+    d0, d1 = F.unix_date(F.to_date(F.lit(dates[0]))), F.unix_date(F.to_date(F.lit(dates[-1])))
     first = activity_window(dates[0], drops)[0]
-    grid = snapshot_grid(raw.slice("customers", None, dates[-1]), dates)
-    probes = grid.select(
+
+    daily = daily_activity(raw, first, dates[-1])
+    t = day_number("ingest_date")
+    start = F.greatest(t, d0)
+    end = F.least(t + F.lit(drops - 1), d1)
+    measures = [F.col(m) for m in _DAILY_MEASURES]
+    no_record = F.lit(None).cast("struct<t:int,has_robo_advice:string>")
+    counts = start <= end
+    # Statements switch the electronic flag on for good; activity counts only in its window.
+    adds = daily.where(counts | F.col("electronic").isNotNull()).select(
         "customer_id",
-        F.col("run_date").alias("ingest_date"),
-        F.lit(True).alias("probe"),
-        "has_robo_advice",
-        *[F.lit(None).cast("double" if m == "n_sum" else "bigint").alias(m) for m in _DAILY_MEASURES],
+        start.alias("p"),
+        *[F.when(counts, m).alias(n) for m, n in zip(measures, _DAILY_MEASURES)],
+        "electronic",
+        no_record.alias("record"),
+    )
+    removes = daily.where(counts & (end < d1)).select(
+        "customer_id",
+        (end + 1).alias("p"),
+        *[(-m).alias(n) for m, n in zip(measures, _DAILY_MEASURES)],
         F.lit(None).cast("double").alias("electronic"),
+        no_record.alias("record"),
     )
-    daily = daily_activity(raw, first, dates[-1]).select(
+    customers = valid_customer_rows(raw.slice("customers", None, dates[-1]))
+    records = customers.groupBy("customer_id", "ingest_date").agg(F.max(F.struct(*TIE_BREAK)).alias("r")).select(
         "customer_id",
-        "ingest_date",
-        F.lit(False).alias("probe"),
-        F.lit(None).cast("string").alias("has_robo_advice"),
-        *_DAILY_MEASURES,
-        "electronic",
+        F.greatest(day_number("ingest_date"), d0).alias("p"),
+        *[F.lit(None).cast("double" if m == "n_sum" else "bigint").alias(m) for m in _DAILY_MEASURES],
+        F.lit(None).cast("double").alias("electronic"),
+        F.struct(day_number("ingest_date").alias("t"), F.col("r.has_robo_advice").alias("has_robo_advice")).alias("record"),
     )
-    day = day_number("ingest_date")
-    by_customer = Window.partitionBy("customer_id").orderBy(day)
-    recent = by_customer.rangeBetween(-(drops - 1), 0)
-    so_far = by_customer.rangeBetween(Window.unboundedPreceding, 0)
-    summed = (
-        probes.unionByName(daily)
-        .select(
-            "customer_id",
-            "ingest_date",
-            "probe",
-            "has_robo_advice",
-            *[F.sum(m).over(recent).alias(m) for m in _DAILY_MEASURES],
-            F.max("electronic").over(so_far).alias("e_statement_flag"),
+    # One exchange on customer_id serves both the per-day aggregation and the
+    # window. Its input is already one row per customer and drop, so no hot key,
+    # while its output is expanded to every run date: the partition count is
+    # fixed so that adaptive execution does not merge it into a few tasks.
+    parts = int(raw.spark.conf.get("spark.sql.shuffle.partitions"))
+    points = (
+        adds.unionByName(removes)
+        .unionByName(records)
+        .repartition(parts, "customer_id")
+        .groupBy("customer_id", "p")
+        .agg(
+            *[F.sum(m).alias(m) for m in _DAILY_MEASURES],
+            F.max("electronic").alias("electronic"),
+            F.max("record").alias("record"),
         )
-        .where("probe")
     )
+    by_customer = Window.partitionBy("customer_id").orderBy("p")
+    running = by_customer.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = points.select(
+        "customer_id",
+        "p",
+        F.lead("p").over(by_customer).alias("next_p"),
+        *[F.coalesce(F.sum(m).over(running), F.lit(0)).alias(m) for m in _DAILY_MEASURES],
+        F.max("electronic").over(running).alias("e_statement_flag"),
+        F.last("record", ignorenulls=True).over(running).alias("record"),
+    ).where(F.col("record").isNotNull())
+    until = F.least(F.coalesce(F.col("next_p") - 1, d1), d1)
+    days = F.sequence(F.date_from_unix_date("p"), F.date_from_unix_date(until))
+    spread = states.where(F.col("p") <= until).select(
+        F.explode(days).alias("day"), "customer_id", "record", "e_statement_flag", *_DAILY_MEASURES
+    ).withColumn("run_date", F.date_format("day", "yyyy-MM-dd"))
+    if len(dates) != len(date_range(dates[0], dates[-1])):
+        spread = spread.where(F.col("run_date").isin(dates))
 
     def count_or_null(c: str) -> Column:
         return F.when(F.col(c) > 0, F.col(c))
 
-    features = summed.select(
+    mean = (
+        F.when(F.col("n_count") == 0, F.lit(None).cast("double"))
+        .when((F.col("n_nan") > 0) | ((F.col("n_pos_inf") > 0) & (F.col("n_neg_inf") > 0)), F.lit(float("nan")))
+        .when(F.col("n_pos_inf") > 0, F.lit(float("inf")))
+        .when(F.col("n_neg_inf") > 0, F.lit(float("-inf")))
+        .otherwise(F.coalesce(F.col("n_sum"), F.lit(0.0)) / F.col("n_count"))
+    )
+    return spread.select(
         "customer_id",
-        "has_robo_advice",
-        robo_advice_flag().alias("robo_advice_flag"),
-        count_or_null("t_total").alias("trades_total_90d"),
-        F.when(F.col("t_total") > 0, F.col("t_digital")).alias("trades_digital_90d"),
-        F.when(F.col("n_count") > 0, F.col("n_sum") / F.col("n_count")).alias("avg_notional_90d"),
+        F.col("record.has_robo_advice").alias("has_robo_advice"),
+        robo_advice_flag("record.has_robo_advice").alias("robo_advice_flag"),
+        count_or_null("t_total").cast("bigint").alias("trades_total_90d"),
+        F.when(F.col("t_total") > 0, F.col("t_digital")).cast("bigint").alias("trades_digital_90d"),
+        mean.alias("avg_notional_90d"),
         safe_ratio("t_digital", "t_total").alias("pct_trades_digital_90d"),
-        F.coalesce("logins", F.lit(0)).alias("app_logins_30d"),
-        F.coalesce("webinars", F.lit(0)).alias("webinars_90d"),
+        F.col("logins").cast("bigint").alias("app_logins_30d"),
+        F.col("webinars").cast("bigint").alias("webinars_90d"),
         F.coalesce("e_statement_flag", F.lit(0.0)).alias("e_statement_flag"),
-        F.when(F.col("k_total") > 0, F.col("k_digital")).alias("tickets_resolved_digital_90d"),
-        count_or_null("k_total").alias("tickets_total_90d"),
+        F.when(F.col("k_total") > 0, F.col("k_digital")).cast("bigint").alias("tickets_resolved_digital_90d"),
+        count_or_null("k_total").cast("bigint").alias("tickets_total_90d"),
         safe_ratio("k_digital", "k_total").alias("pct_tickets_resolved_digital_90d"),
-        F.col("ingest_date").alias("asof_date"),
-        F.col("ingest_date").alias("dt"),
+        F.col("run_date").alias("asof_date"),
+        F.col("run_date").alias("dt"),
     )
-    return features

@@ -145,20 +145,32 @@ def pc_names(k: int) -> list[str]:
     return [f"pc_{j + 1}" for j in range(k)]
 
 
-def require_distinct(points: DataFrame, cols: list[str], k: int) -> None:
-    """Fail unless the points hold at least k distinct rows."""
-    n = points.select(*cols).distinct().limit(k).count()
-    if n < k:
-        raise ModelInputError(f"{n} distinct training rows; at least {k} are needed for {k} clusters")
-
-
 def fit_kmeans(points: DataFrame, k: int, cfg: ModelConfig) -> KMeansModel:
-    """MLlib K-Means on the pc_* columns (k-means|| start, seeded)."""
+    """MLlib K-Means on the pc_* columns (k-means|| start, seeded).
+
+    Identical points are merged into one weighted point first: the weighted
+    objective is the same sum of squared distances, and daily feature history
+    repeats most points (an unchanged customer gives the same point every day).
+    """
     cols = pc_names(cfg.components)
-    require_distinct(points, cols, k)
-    vec = VectorAssembler(inputCols=cols, outputCol="pc_vector").transform(points)
-    km = KMeans(k=k, seed=cfg.seed, featuresCol="pc_vector", predictionCol="cluster", maxIter=cfg.max_iter, tol=cfg.tol)
-    model = km.fit(vec)
+    weighted = points.groupBy(*cols).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    vec = VectorAssembler(inputCols=cols, outputCol="pc_vector").transform(weighted).select("pc_vector", "weight").persist()
+    try:
+        n = vec.limit(k).count()
+        if n < k:
+            raise ModelInputError(f"{n} distinct training rows; at least {k} are needed for {k} clusters")
+        km = KMeans(
+            k=k,
+            seed=cfg.seed,
+            featuresCol="pc_vector",
+            predictionCol="cluster",
+            weightCol="weight",
+            maxIter=cfg.max_iter,
+            tol=cfg.tol,
+        )
+        model = km.fit(vec)
+    finally:
+        vec.unpersist()
     if len(model.clusterCenters()) < k:
         raise ModelInputError(f"K-Means found only {len(model.clusterCenters())} clusters")
     return model

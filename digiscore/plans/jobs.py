@@ -120,15 +120,21 @@ class DailyJob:
 
     # ---- model ----------------------------------------------------------
     def training_dates(self, day: str, n: int | None = None, source=None) -> list[str]:
-        from digiscore.plans.training import training_window
+        """The n latest dates up to ``day`` with a non-empty feature partition.
+
+        A date has feature rows exactly when some valid customer record was
+        delivered by then, so these are the n latest dates from the first such drop.
+        """
+        from digiscore.operators.snapshot import valid_customer_rows
 
         n = n or self.settings.model.training_partitions
+        if n < 1:
+            raise ValueError("the training window needs at least one partition")
         src = source or self.raw
-        customers = src.slice("customers", None, day)
-        first = customers.agg(F.min("ingest_date")).first()[0]
+        first = valid_customer_rows(src.slice("customers", None, day)).agg(F.min("ingest_date")).first()[0]
         if first is None:
             raise EmptyInputError(f"no customer drops up to {day}")
-        return sorted(r["dt"] for r in training_window(customers, day, n, first).collect())
+        return _dates(first, day)[-n:]
 
     def train(self, day: str, n: int | None = None, source=None):
         """Fit the model on the latest feature partitions up to ``day``; save it and its report."""

@@ -376,3 +376,24 @@ st AS (SELECT d.dt, coalesce(run_sum, 0.0) < 1 AS missing_run, coalesce(psi_avg
               coalesce(churn_avg > 0.25, false) AS churn_high FROM d LEFT JOIN i USING (dt))
 SELECT dt, missing_run, psi_high, churn_high, missing_run OR psi_high OR churn_high AS any_alarm FROM st
 """
+
+
+def banded_segments_windowed(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar(), monitor: MonitorConfig = MonitorConfig()) -> DataFrame:
+    """Band segments with hysteresis for the whole history window in one windowed job.
+
+    The day-by-day rule keeps yesterday's segment while the customer is present
+    every day and each daily move stays under the delta, so a segment is the
+    label of the customer's latest reset date. Computing that with a window per
+    customer replaces one job per date with a single shuffle, for backfills of
+    long ranges; it returns the same rows as ``banded_segment_history``.
+    """
+    from digiscore.operators.segments import carry_forward
+    from digiscore.plans.score_reports import score_history_of
+
+    days = cal.history_dates()
+    scores = score_history_of(spark, sf_dir, days)
+    labels = scores.withColumn("label", band_label("cdi", monitor.band_width))
+    return carry_forward(labels, days[0], monitor.hysteresis_delta).select("customer_id", "dt", "cdi", "segment")
+
+
+BANDED_SEGMENTS_WINDOWED_SQL = BANDED_SEGMENT_HISTORY_SQL

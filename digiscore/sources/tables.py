@@ -101,8 +101,13 @@ class DatedTable:
         rows gets an empty partition.
         """
         cols = [f.name for f in self.schema.fields]
-        out = df.where(F.col("dt").isin(list(days))).select(
-            *[F.col(c).cast(self.schema[c].dataType) for c in cols], F.col("dt").cast("string")
+        # Rebalancing by dt lets adaptive execution size the write tasks: a date gets
+        # a few files of reasonable size (large dates are split, small ones merged)
+        # instead of one small file from every upstream task.
+        out = (
+            df.where(F.col("dt").isin(list(days)))
+            .select(*[F.col(c).cast(self.schema[c].dataType) for c in cols], F.col("dt").cast("string"))
+            .hint("rebalance", "dt")
         )
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt")
         if self.fmt == "csv":

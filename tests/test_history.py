@@ -8,10 +8,21 @@ from digiscore.sources.raw import RawDrops
 from helpers import normalise
 
 
-def test_history_equals_single_dates(spark, odd_dir):
+import pytest
+
+
+@pytest.mark.parametrize(
+    "days",
+    [
+        ["2025-06-01", "2025-07-15", "2025-09-27", "2025-09-28"],
+        ["2025-09-20", "2025-09-21", "2025-09-22"],
+        ["2025-09-28"],
+    ],
+)
+def test_history_equals_single_dates(spark, odd_dir, days):
     raw = RawDrops(spark, odd_dir)
-    days = ["2025-06-01", "2025-07-15", "2025-09-27", "2025-09-28"]
     hist = build_feature_history(raw, days).cache()
+    assert hist.count() == sum(build_features(raw, d).count() for d in days)
     for d in days:
         one = normalise([tuple(r) for r in build_features(raw, d).collect()], 9)
         many = normalise([tuple(r) for r in hist.where(hist.dt == d).select(*FEATURE_COLUMNS).collect()], 9)
