@@ -25,7 +25,7 @@ def _not_nan(metric: str):
     return F.when((F.col("metric") == metric) & ~F.isnan("value"), F.col("value"))
 
 
-def run_alarm_inputs(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def run_alarm_inputs(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 10) -> None:
     points = spark.readStream.schema(POINT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     series = alarms.metric_series(alarms.undimensioned(points))
     state = series.groupBy("dt").agg(
@@ -37,7 +37,9 @@ def run_alarm_inputs(spark: SparkSession, landing: str, out: str, checkpoint: st
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        # Each batch publishes the complete state under its own id; readers take the
+        # newest committed one, so a failed write never hides the previous state.
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     q = (
         state.writeStream.outputMode("complete")
@@ -49,8 +51,24 @@ def run_alarm_inputs(spark: SparkSession, landing: str, out: str, checkpoint: st
     q.awaitTermination()
 
 
+def latest_state(spark: SparkSession, out: str) -> DataFrame:
+    """The newest committed complete state of the alarm stream."""
+    from digiscore.sources.tables import SUCCESS_MARKER, list_children, path_exists
+
+    done = [
+        int(n.split("=", 1)[1])
+        for n in list_children(spark, out)
+        if n.startswith("batch_id=") and path_exists(spark, f"{out}/{n}/{SUCCESS_MARKER}")
+    ]
+    if not done:
+        return spark.createDataFrame(
+            [], "dt string, run_sum double, psi_sum double, psi_n bigint, churn_sum double, churn_n bigint"
+        )
+    return spark.read.parquet(f"{out}/batch_id={max(done)}")
+
+
 def alarm_board(spark: SparkSession, out: str, days: list[str], cfg: MonitorConfig = MonitorConfig()) -> DataFrame:
-    state = spark.read.parquet(out)
+    state = latest_state(spark, out)
     inputs = state.select(
         "dt",
         "run_sum",

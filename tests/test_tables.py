@@ -59,3 +59,13 @@ def test_csv_landing_layout(spark, scratch_dir):
     raw = RawDrops(spark, f"{scratch_dir}/landing")
     row = raw.drop("customers", "2025-01-01").first()
     assert row["customer_id"] == "C1" and row["has_robo_advice"] == "1" and row["ingest_date"] == "2025-01-01"
+
+
+def test_command_line_curates_a_range(spark, sf001, scratch_dir):
+    from digiscore.__main__ import main
+    from digiscore.sources.warehouse import Warehouse
+
+    main(["curate", "--raw", sf001, "--warehouse", f"{scratch_dir}/wh", "--start", "2025-09-26", "--end", "2025-09-28"])
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    assert wh.curated("channel_events").dates() == ["2025-09-26", "2025-09-27", "2025-09-28"]
+    assert spark.table("cdi_daily").count() == 0
