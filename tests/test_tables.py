@@ -69,3 +69,14 @@ def test_command_line_curates_a_range(spark, sf001, scratch_dir):
     wh = Warehouse(spark, f"{scratch_dir}/wh")
     assert wh.curated("channel_events").dates() == ["2025-09-26", "2025-09-27", "2025-09-28"]
     assert spark.table("cdi_daily").count() == 0
+
+
+def test_backfilled_scores_visible_to_sql(spark, sf001):
+    from digiscore.plans.score_reports import score_history_backfill
+
+    out = score_history_backfill(spark, sf001)
+    again = score_history_backfill(spark, sf001)  # complete dates are not redone
+    assert again.count() == out.count()
+    table = spark.table("cdi_daily")
+    assert table.count() == out.count()
+    assert table.select("dt").distinct().count() == 14
