@@ -8,6 +8,7 @@ are also usable alone, which is what the backfills and reports do.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,18 +45,25 @@ class DailyJob:
     def curate(self, days: Sequence[str]) -> DataFrame:
         """Curate the drops of the given dates, replacing only those dates.
 
-        Returns rows and unparsable timestamps per table and drop.
+        The seven tables are independent, so their write jobs are submitted
+        together and share the cluster. Returns rows and unparsable
+        timestamps per table and drop.
         """
         days = sorted(set(days))
         for table in RAW_TABLES:
             if not self.raw.has_table(table):
                 raise MissingInputError(f"raw input {table!r} is missing")
-        reports = []
-        for table in RAW_TABLES:
+
+        def write(table: str) -> None:
             rows = self.raw.table(table).where(F.col("ingest_date").isin(days))
-            target = self.warehouse.curated(table)
-            target.write_many(curate(table, rows).withColumn("dt", F.col("ingest_date")), days)
-            reports.append(drop_counts(table, target.read(days).withColumn("ingest_date", F.col("dt")), by_drop=True))
+            self.warehouse.curated(table).write_many(curate(table, rows).withColumn("dt", F.col("ingest_date")), days)
+
+        with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+            list(pool.map(write, RAW_TABLES))
+        reports = [
+            drop_counts(t, self.warehouse.curated(t).read(days).withColumn("ingest_date", F.col("dt")), by_drop=True)
+            for t in RAW_TABLES
+        ]
         out = reports[0]
         for r in reports[1:]:
             out = out.unionByName(r)
