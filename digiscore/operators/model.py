@@ -210,8 +210,12 @@ def save(model: PipelineModel, path: str, report: dict, spark) -> None:
     write_text(spark, f"{path}/metrics.json", json.dumps(report))
 
 
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(f"{path}/pipeline")
+def load(path: str, session=None) -> PipelineModel:
+    """Reload a saved model, optionally through another Spark session."""
+    reader = PipelineModel.read()
+    if session is not None:
+        reader = reader.session(session)
+    return reader.load(f"{path}/pipeline")
 
 
 __all__ = [

@@ -281,7 +281,7 @@ def model_save_reload(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar
     """Labels of the run date's customers from the fitted model and from its saved and reloaded copy."""
     job, r = _fit(spark, sf_dir, cal)
     path = job.warehouse.model_path(cal.run_date)
-    reloaded = load_model(path)
+    reloaded = load_model(path, spark.newSession())
     feats = feat.build_features(RawDrops(spark, sf_dir), cal.run_date)
     before = predict(r.pipeline, feats, ["customer_id"]).withColumnRenamed("segment", "label_before")
     after = predict(reloaded, feats, ["customer_id"]).withColumnRenamed("segment", "label_after")

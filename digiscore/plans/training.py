@@ -106,8 +106,8 @@ def save_model(result: FitResult, path: str, spark) -> None:
     mdl.save(result.pipeline, path, result.report(), spark)
 
 
-def load_model(path: str) -> PipelineModel:
-    return mdl.load(path)
+def load_model(path: str, session=None) -> PipelineModel:
+    return mdl.load(path, session)
 
 
 def load_report(path: str, spark) -> dict:
