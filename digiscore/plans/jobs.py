@@ -144,14 +144,21 @@ class DailyJob:
             raise EmptyInputError(f"no customer drops up to {day}")
         return _dates(first, day)[-n:]
 
-    def train(self, day: str, n: int | None = None, source=None):
-        """Fit the model on the latest feature partitions up to ``day``; save it and its report."""
+    def train(self, day: str, n: int | None = None, source=None, history: DataFrame | None = None):
+        """Fit the model on the latest feature partitions up to ``day``; save it and its report.
+
+        ``history`` may hold the feature rows of many dates (with ``dt``) already
+        read once for several fits; the fit takes its own dates from it.
+        """
         from digiscore.plans.training import fit_segment_model, save_model
 
         dates = self.training_dates(day, n, source)
         if not dates:
             raise EmptyInputError(f"no feature partitions up to {day}")
-        feats = self.build_feature_history(dates, source)
+        if history is None:
+            feats = self.build_feature_history(dates, source)
+        else:
+            feats = history.where(F.col("dt").isin(dates))
         require_rows(feats, f"training features up to {day}")
         result = fit_segment_model(feats, self.settings.model)
         save_model(result, self.warehouse.model_path(day), self.spark)

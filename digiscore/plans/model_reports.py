@@ -293,9 +293,13 @@ def train_model_history(spark: SparkSession, sf_dir: str, cal: Calendar = Calend
     job = DailyJob(spark, sf_dir)
     days = cal.history_dates()
     windows = {d: job.training_dates(d) for d in days}
-    job.build_feature_history(sorted({x for w in windows.values() for x in w}))
-    rows = []
-    for d in days:
-        r = job.train(d)
-        rows.append((d, len(r.centers), r.partitions, r.training_rows, r.silhouette))
+    # Every fit reads 90 of the same dates: read the union once and keep it for all fits.
+    history = job.build_feature_history(sorted({x for w in windows.values() for x in w})).persist()
+    try:
+        rows = []
+        for d in days:
+            r = job.train(d, history=history)
+            rows.append((d, len(r.centers), r.partitions, r.training_rows, r.silhouette))
+    finally:
+        history.unpersist()
     return spark.createDataFrame(rows, "dt string, k int, partitions int, training_rows bigint, silhouette double")
