@@ -3,7 +3,6 @@ silhouettes, fixed-centre prediction, renumbering and model persistence."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +14,12 @@ from digiscore.operators.silhouette import silhouette
 from digiscore.operators.segments import band_label
 from digiscore.plans.history import publish_segments
 from digiscore.plans.jobs import DailyJob
-from digiscore.plans.sql_parts import CAL, RUN_DATE, features_ctes, features_multi_ctes, scores_ctes
-from digiscore.plans.training import fit_segment_model, load_model, load_report, predict, save_model
+from digiscore.plans.sql_parts import CAL, RUN_DATE, WINDOW_START, features_multi_ctes, scores_ctes
+from digiscore.plans.training import load_model, predict
 from digiscore.sources.raw import RawDrops
 
-TRAINING_FIRST = "2025-07-01"  # the 90th latest drop up to the default run date
+# With one feature partition per drop, the 90 training partitions of the run date start here.
+TRAINING_FIRST = WINDOW_START
 
 
 def training_window(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar(), n: int = 90) -> DataFrame:
