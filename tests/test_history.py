@@ -28,3 +28,36 @@ def test_history_equals_single_dates(spark, odd_dir, days):
         many = normalise([tuple(r) for r in hist.where(hist.dt == d).select(*FEATURE_COLUMNS).collect()], 9)
         assert one == many, d
     hist.unpersist()
+
+
+def _write(spark, folder, name, cols, rows):
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_nan_and_infinity_leave_with_their_drop(spark, scratch_dir):
+    from digiscore.config import RAW_COLUMNS
+
+    # Made-up drops: one customer whose early trades carry NaN and infinite notionals.
+    _write(spark, scratch_dir, "customers", (*RAW_COLUMNS["customers"], "ingest_date"),
+           [("C1", "1", "2024-01-01", "B001", "1", "2025-01-01")])
+    trades = [
+        ("C1", "2025-01-01T10:00:00Z", "O1", "ETF", "NaN", "app", "2025-01-01"),
+        ("C1", "2025-01-02T10:00:00Z", "O2", "ETF", "Infinity", "web", "2025-01-02"),
+        ("C1", "2025-01-03T10:00:00Z", "O3", "ETF", "-inf", "web", "2025-01-03"),
+        ("C1", "2025-03-15T10:00:00Z", "O4", "ETF", "100", "branch", "2025-03-15"),
+        ("C1", "2025-04-20T10:00:00Z", "O5", "ETF", "300", "app", "2025-04-20"),
+    ]
+    _write(spark, scratch_dir, "trades", (*RAW_COLUMNS["trades"], "ingest_date"), trades)
+    for name in ("statements", "channel_events", "tickets", "marketing"):
+        _write(spark, scratch_dir, name, (*RAW_COLUMNS[name], "ingest_date"), [])
+    raw = RawDrops(spark, scratch_dir)
+    days = ["2025-01-01", "2025-01-02", "2025-03-31", "2025-04-01", "2025-04-02", "2025-04-03", "2025-04-20"]
+    hist = {r["dt"]: r for r in build_feature_history(raw, days).collect()}
+    for d in days:
+        one = build_features(raw, d).first()
+        many = hist[d]
+        a, b = one["avg_notional_90d"], many["avg_notional_90d"]
+        assert (a != a and b != b) or a == b, (d, a, b)  # NaN equals NaN here
+        assert one["trades_total_90d"] == many["trades_total_90d"], d
+    assert hist["2025-04-02"]["avg_notional_90d"] == float("-inf")  # NaN and +inf have left the window
+    assert hist["2025-04-20"]["avg_notional_90d"] == 200.0
