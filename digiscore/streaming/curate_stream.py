@@ -24,9 +24,13 @@ def _writer(warehouse: Warehouse, table: str):
     target = warehouse.curated(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        days = sorted(r[0] for r in batch.select("ingest_date").distinct().collect())
-        if days:
-            target.write_many(curate(table, batch).withColumn("dt", F.col("ingest_date")), days)
+        batch = batch.persist()  # listed once for its drops, then written
+        try:
+            days = sorted(r[0] for r in batch.select("ingest_date").distinct().collect())
+            if days:
+                target.write_many(curate(table, batch).withColumn("dt", F.col("ingest_date")), days)
+        finally:
+            batch.unpersist()
 
     return write_batch
 
