@@ -89,8 +89,8 @@ class ModelConfig:
     training_partitions: int = 90
     max_iter: int = 30
     tol: float = 1e-4
-    # Probe rows of the training silhouette; a larger training set gets an estimate.
-    silhouette_probes: int = 1024
+    # Relative error allowed in the reported silhouette; None reports the exact value.
+    silhouette_error: float | None = None
 
 
 @dataclass(frozen=True)

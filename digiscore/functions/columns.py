@@ -39,7 +39,7 @@ def parse_number(c: str | Column) -> Column:
     '1e6', '-250', ' 1' and 'NaN' are numbers; '15 000', '12,500.00', 'abc',
     'n/a', empty and null are not.
     """
-    t = F.trim(col_of(c))
+    t = F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
     ok = F.regexp_like(t, F.lit(NUMBER_PATTERN)) | F.regexp_like(t, F.lit(SPECIAL_NUMBER_PATTERN))
     return F.when(ok, t.try_cast("double"))
 

@@ -5,13 +5,12 @@ the smallest mean distance to the points of another label; s = (b - a) /
 max(a, b), 0 for a point alone in its label or when both are 0. The result is
 the mean of s, or -1.0 with a single label.
 
-Identical points are merged first (with a weight), then the probe points are
-sent to the executors in chunks of bounded size; every task streams its
-partition of points through numpy and returns only one distance sum per probe
-and label. The per-chunk result is ``probes x labels`` numbers whatever the
-table size. With ``max_probes`` set and more rows than that, the probes are the
-rows of smallest hash (a uniform sample) and the mean is an estimate; otherwise
-every point is a probe and the value is exact.
+Identical points are merged first (with a weight), then the distinct points are
+dealt by hash into chunks of about equal size and sent to the executors as
+probes; every task streams its partition of points through numpy and returns
+only one distance sum per probe and label. All chunks together give the exact
+value, which takes work in the square of the distinct points. A caller that
+names an ``error`` stops as soon as the mean is known that well.
 """
 
 from __future__ import annotations
@@ -23,8 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LABELS = 1024
 PROBE_CHUNK = 4096
+#: Most distance sums (probes times labels) that one chunk returns.
+MAX_SUMS = 1_000_000
 _BLOCK = 256
 
 
@@ -55,11 +55,10 @@ def _distance_sums(weighted: DataFrame, features: list[str], probes: np.ndarray,
             w = pdf["w"].to_numpy(dtype=np.float64)
             for start in range(0, x.shape[0], _BLOCK):
                 xb, lb, wb = x[start : start + _BLOCK], lab[start : start + _BLOCK], w[start : start + _BLOCK]
-                d = np.sqrt(((p[:, None, :] - xb[None, :, :]) ** 2).sum(axis=2))
-                for j, label in enumerate(labs):
+                d = np.sqrt(np.maximum((p**2).sum(axis=1)[:, None] + (xb**2).sum(axis=1) - 2 * p @ xb.T, 0.0))
+                for label in np.unique(lb):
                     m = lb == label
-                    if m.any():
-                        acc[:, j] += d[:, m] @ wb[m]
+                    acc[:, np.searchsorted(labs, label)] += d[:, m] @ wb[m]
         if seen:
             yield pd.DataFrame(
                 {
@@ -98,73 +97,40 @@ def _scores(dsum: np.ndarray, probe_labels: np.ndarray, labels: list[int], sizes
 
 
 def silhouette(
-    points: DataFrame,
-    features: list[str],
-    label: str,
-    max_probes: int | None = None,
-    key: list[str] | None = None,
-    chunk: int = PROBE_CHUNK,
+    points: DataFrame, features: list[str], label: str, error: float | None = None, chunk: int = PROBE_CHUNK
 ) -> SilhouetteResult:
     """Silhouette of ``points`` (feature columns and an integer label).
 
-    ``key`` identifies rows for the hash that picks probes in estimate mode.
+    Exact by default. With ``error`` the chunks, each a random sample of the
+    distinct points, are scored until three standard errors of the mean are
+    within that share of it, or until all are; ``probe_rows`` says how many rows were.
     """
     cols = [F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)]
     names = [f"f{i}" for i in range(len(features))]
-    base = points.select(*cols, F.col(label).cast("long").alias("label"), *(F.col(k) for k in (key or [])))
+    base = points.select(*cols, F.col(label).cast("long").alias("label"))
     weighted = base.groupBy(*names, "label").agg(F.count(F.lit(1)).alias("w")).persist()
     try:
-        per_label = weighted.groupBy("label").agg(F.sum("w").alias("n")).orderBy("label").limit(MAX_LABELS + 1).collect()
-        if len(per_label) > MAX_LABELS:
-            raise ValueError(f"more than {MAX_LABELS} labels")
+        per_label = weighted.groupBy("label").agg(F.sum("w").alias("n"), F.count("*").alias("points")).orderBy("label").collect()
         labels = [int(r["label"]) for r in per_label]
         sizes = np.array([float(r["n"]) for r in per_label])
         rows = int(sizes.sum())
         if len(labels) < 2:
             return SilhouetteResult(rows, len(labels), -1.0, rows)
-        total, count = 0.0, 0
-        if max_probes is None or rows <= max_probes:
-            probe_sets = _exact_chunks(weighted, names, chunk)
-        else:
-            if not key:
-                raise ValueError("estimating needs key columns to pick probe rows")
-            picked = (
-                base.withColumn("h", F.xxhash64(*key))
-                .orderBy("h", *key)
-                .limit(max_probes)
-                .groupBy(*names, "label")
-                .agg(F.count(F.lit(1)).alias("w"))
-                .collect()
-            )
-            probe_sets = [picked]
-        for probe_rows in probe_sets:
-            if not probe_rows:
+        chunk = max(1, min(chunk, MAX_SUMS // len(labels)))
+        parts = -(-sum(r["points"] for r in per_label) // chunk)
+        scores, weights = np.empty(0), np.empty(0)
+        for part in range(parts):
+            probes = weighted.where(F.pmod(F.xxhash64(*names, "label"), F.lit(parts)) == part).toPandas()
+            if probes.empty:
                 continue
-            p = np.array([[r[n] for n in names] for r in probe_rows], dtype=np.float64)
-            pl = np.array([r["label"] for r in probe_rows])
-            pw = np.array([r["w"] for r in probe_rows], dtype=np.float64)
-            s = _scores(_distance_sums(weighted, names, p, labels), pl, labels, sizes)
-            total += float((s * pw).sum())
-            count += int(pw.sum())
-        return SilhouetteResult(rows, len(labels), total / count if count else 0.0, count)
+            p = probes[names].to_numpy(dtype=np.float64)
+            s = _scores(_distance_sums(weighted, names, p, labels), probes["label"].to_numpy(), labels, sizes)
+            scores, weights = np.append(scores, s), np.append(weights, probes["w"].to_numpy(dtype=np.float64))
+            if error is not None:
+                mean = np.average(scores, weights=weights)
+                spread = np.sqrt((weights**2 * (scores - mean) ** 2).sum()) / weights.sum()
+                if 3 * spread <= error * abs(mean):
+                    break
+        return SilhouetteResult(rows, len(labels), float(np.average(scores, weights=weights)), int(weights.sum()))
     finally:
         weighted.unpersist()
-
-
-def _exact_chunks(weighted: DataFrame, names: list[str], chunk: int):
-    """All distinct points in chunks of about ``chunk`` rows, split by hash ranges."""
-    n = weighted.count()
-    keyed = weighted.withColumn("h", F.xxhash64(*names, "label"))
-    parts = max(1, -(-n // chunk))
-    if parts == 1:
-        yield keyed.drop("h").collect()
-        return
-    cuts = keyed.approxQuantile("h", [i / parts for i in range(1, parts)], 0.001)
-    bounds = [None, *sorted(set(int(c) for c in cuts)), None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("h") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("h") < F.lit(hi))
-        yield keyed.where(cond).drop("h").collect()

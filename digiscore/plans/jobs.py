@@ -201,13 +201,13 @@ class DailyJob:
     def run_day(self, day: str) -> DataFrame:
         """Curate, build features, score, train, assign and measure one date, each stage reading the last.
 
-        Drops up to ``day`` that were never curated are curated first, since
-        the features read 90 drops and training reads 90 feature dates.
+        Drops up to ``day`` of which any table was never curated are curated first,
+        since the features read 90 drops and training reads 90 feature dates.
         """
         self.curate_day(day)
         curated = self.curated()
-        done = set(self.warehouse.curated("customers").dates())
-        first = self.raw.table("customers").agg(F.min("ingest_date")).first()[0]
+        first = min(d for t in RAW_TABLES if (d := self.raw.table(t).agg(F.min("ingest_date")).first()[0]))
+        done = set.intersection(*(set(self.warehouse.curated(t).dates()) for t in RAW_TABLES))
         missing = [d for d in _dates(first, day) if d not in done]
         if missing:
             self.curate(missing)

@@ -194,13 +194,14 @@ SELECT (SELECT count(*) FROM p)::BIGINT AS rows, (SELECT count(*) FROM sizes)::I
        CASE WHEN (SELECT count(*) FROM sizes) < 2 THEN -1.0 ELSE avg(s) END AS silhouette FROM s
 """
 
-ESTIMATE_PROBES = 4096
+#: Largest relative error of the estimated silhouette.
+ESTIMATE_ERROR = 0.05
 
 
 def silhouette_estimate(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar(), monitor: MonitorConfig = MonitorConfig()) -> DataFrame:
-    """Silhouette from at most 4096 hash-chosen probe rows (exact when the day has no more rows)."""
+    """Silhouette within 5% of the exact value, from as many hash-chosen points as that takes."""
     pts = _day_points(spark, sf_dir, cal).withColumn("band", band_label("cdi", monitor.band_width))
-    r = silhouette(pts, list(MODEL_INPUTS), "band", max_probes=ESTIMATE_PROBES, key=["customer_id"])
+    r = silhouette(pts, list(MODEL_INPUTS), "band", error=ESTIMATE_ERROR)
     return spark.createDataFrame(
         [(r.rows, r.clusters, r.silhouette, r.probe_rows)], "rows bigint, clusters int, silhouette double, probe_rows bigint"
     )

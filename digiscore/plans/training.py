@@ -75,7 +75,7 @@ def fit_segment_model(features: DataFrame, cfg: ModelConfig = ModelConfig(), kee
             stats = assigned.groupBy("cluster").agg(F.avg("cdi").alias("mean_cdi"), F.count(F.lit(1)).alias("rows")).collect()
             centers = mdl.centers_of(km)
             mapping = mdl.score_order([(int(r["cluster"]), float(r["mean_cdi"]), int(r["rows"])) for r in stats], centers)
-            sil = silhouette(assigned, pcs, "cluster", max_probes=cfg.silhouette_probes, key=["dt", "customer_id"])
+            sil = silhouette(assigned, pcs, "cluster", error=cfg.silhouette_error)
             pipeline = mdl.build_pipeline(moments, comps, km, mapping)
             partitions = inputs.select("dt").distinct().count()
             result = FitResult(

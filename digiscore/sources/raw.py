@@ -15,7 +15,7 @@ statistics) skip the drops outside the slice.
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_csv_files(spark: SparkSession, files: list[str], columns: tuple[str, ...], base: str | None = None, **options) -> DataFrame:
+    """Header CSV files with their columns bound by name, whatever order each file has.
+
+    Files with the same header line are read together. ``options`` go to the reader.
+    """
+    by_header: dict[str, list[str]] = {}
+    for path in files:
+        by_header.setdefault(_first_line(spark, path), []).append(path)
+    parts = []
+    for header, paths in sorted(by_header.items()):
+        reader = spark.read.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **options)
+        df = (reader.option("basePath", base) if base else reader).csv(paths)
+        missing = [c for c in columns if c not in df.columns]
+        if missing:
+            raise MissingInputError(f"{paths[0]} lacks columns {missing}")
+        parts.append(df.select(*[F.col(c).cast("string").alias(c) for c in columns]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return str(jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine())
+    finally:
+        stream.close()
+
+
 class RawDrops:
     """The seven raw tables under one root, read as all-text DataFrames."""
 
@@ -54,17 +83,10 @@ class RawDrops:
         if path is not None:
             df = self.spark.read.parquet(path)
         else:
-            csv_glob = f"{self.root}/ingest_date=*/{name}.csv"
-            try:
-                df = (
-                    self.spark.read.option("header", True)
-                    .option("ignoreLeadingWhiteSpace", False)
-                    .option("ignoreTrailingWhiteSpace", False)
-                    .option("basePath", self.root)
-                    .csv(csv_glob)
-                )
-            except Exception as exc:  # the analysis error of an empty glob
-                raise MissingInputError(f"no raw input for table {name!r} under {self.root}") from exc
+            files = _csv_files(self.spark, f"{self.root}/ingest_date=*/{name}.csv")
+            if not files:
+                raise MissingInputError(f"no raw input for table {name!r} under {self.root}")
+            return read_csv_files(self.spark, files, (*columns, "ingest_date"), base=self.root)
         if columns is None:
             return df
         missing = [c for c in (*columns, "ingest_date") if c not in df.columns]
@@ -79,17 +101,8 @@ class RawDrops:
             csv_path = f"{self.root}/ingest_date={day}/{name}.csv"
             if not _exists(self.spark, csv_path):
                 raise MissingInputError(f"drop {day} has no {name}.csv under {self.root}")
-            df = (
-                self.spark.read.option("header", True)
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False)
-                .csv(csv_path)
-            )
-            cols = RAW_COLUMNS[name]
-            missing = [c for c in cols if c not in df.columns]
-            if missing:
-                raise MissingInputError(f"{csv_path} lacks columns {missing}")
-            return df.select(*[F.col(c).cast("string") for c in cols]).withColumn("ingest_date", F.lit(day))
+            files = _csv_files(self.spark, csv_path)
+            return read_csv_files(self.spark, files, RAW_COLUMNS[name]).withColumn("ingest_date", F.lit(day))
         return self.table(name).where(F.col("ingest_date") == F.lit(day))
 
     def slice(self, name: str, first: str | None, last: str) -> DataFrame:
@@ -102,17 +115,16 @@ class RawDrops:
     def has_table(self, name: str) -> bool:
         if self._parquet_path(name) is not None:
             return True
-        return bool(self.spark.sparkContext._jvm is not None and _glob_nonempty(self.spark, f"{self.root}/ingest_date=*/{name}.csv"))
+        return bool(_csv_files(self.spark, f"{self.root}/ingest_date=*/{name}.csv"))
 
 
-def _glob_nonempty(spark: SparkSession, pattern: str) -> bool:
+def _csv_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that a pattern names, or that lie in the folders it names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(hpath)
-    return found is not None and len(found) > 0
-
-
-def local_or_uri(path: str) -> str:
-    """Absolute path for a local folder; URIs pass through unchanged."""
-    return path if "://" in path else os.path.abspath(path)
+    files = []
+    for found in fs.globStatus(hpath) or []:
+        inside = fs.listStatus(found.getPath()) if found.isDirectory() else [found]
+        files += [str(f.getPath()) for f in inside if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+    return sorted(files)

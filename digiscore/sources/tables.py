@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
+PENDING_MARKER = "_PENDING"
 
 # CSV options that keep text exact: no trimming of leading or trailing spaces.
 # Null is written as \N so that it stays apart from the empty string.
@@ -109,17 +110,35 @@ class DatedTable:
             .select(*[F.col(c).cast(self.schema[c].dataType) for c in cols], F.col("dt").cast("string"))
             .hint("rebalance", "dt")
         )
+        # The overwrite replaces only the folders of dates that have rows. A mark put into
+        # every folder first is still there afterwards where nothing was replaced.
+        present = [d for d in days if path_exists(self.spark, self.partition_path(d))]
+        for day in present:
+            write_text(self.spark, f"{self.partition_path(day)}/{PENDING_MARKER}", "")
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt")
         if self.fmt == "csv":
             writer.option("header", True).options(**EXACT_TEXT_WRITE).csv(self.root)
         else:
             writer.parquet(self.root)
         for day in days:
-            if path_exists(self.spark, self.partition_path(day)):
+            if path_exists(self.spark, self.partition_path(day)) and not path_exists(
+                self.spark, f"{self.partition_path(day)}/{PENDING_MARKER}"
+            ):
                 write_text(self.spark, f"{self.partition_path(day)}/{SUCCESS_MARKER}", "")
             else:
                 self.write(self.spark.createDataFrame([], self.schema), day)
 
+    def add_batch(self, df: DataFrame, days: list[str], batch_id: int) -> None:
+        """Add one batch's rows to the partitions of ``days``; the same batch again replaces only itself.
+
+        Each batch has its own folder in a date's partition, so files of one
+        date can arrive in any number of batches.
+        """
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        for day in days:
+            df.where(F.col("dt") == day).select(*cols).write.mode("overwrite").parquet(f"{self.partition_path(day)}/batch-{batch_id}")
+            write_text(self.spark, f"{self.partition_path(day)}/{SUCCESS_MARKER}", "")
+
     def read_day(self, day: str) -> DataFrame | None:
         """The rows of one complete partition, or None when the date was never written."""
         if not self.is_complete(day):
@@ -127,7 +146,7 @@ class DatedTable:
         reader = self.spark.read.schema(self.schema)
         if self.fmt == "csv":
             return reader.option("header", True).options(**EXACT_TEXT).csv(self.partition_path(day))
-        return reader.parquet(self.partition_path(day))
+        return reader.option("recursiveFileLookup", True).parquet(self.partition_path(day))
 
     def read(self, days: list[str] | None = None) -> DataFrame:
         """Rows of all (or the given) complete partitions, with ``dt`` as text."""

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from digiscore import schemas
-from digiscore.config import RAW_TABLES
+from digiscore.config import RAW_TABLES, date_range
+from digiscore.sources.raw import MissingInputError
 from digiscore.sources.tables import DatedTable
 
 
@@ -55,7 +56,8 @@ class CuratedDrops:
     """The curated drops of a warehouse, read like raw drops (``dt`` as ``ingest_date``).
 
     Only complete partitions are visible, and a slice lists just the dates it
-    needs, so the scan is pruned to those partition folders.
+    needs, so the scan is pruned to those partition folders. A slice with a date
+    that was not curated is an error: its rows would be missing without notice.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -69,5 +71,10 @@ class CuratedDrops:
         return self._read(name, None)
 
     def slice(self, name: str, first: str | None, last: str):
-        days = [d for d in self.warehouse.curated(name).dates() if (first is None or d >= first) and d <= last]
+        done = set(self.warehouse.curated(name).dates())
+        start = min((d for t in RAW_TABLES for d in self.warehouse.curated(t).dates()[:1]), default=last)
+        days = date_range(max(start, first or start), last)
+        missing = [d for d in days if d not in done]
+        if missing:
+            raise MissingInputError(f"{name} was not curated for {len(missing)} dates from {missing[0]}")
         return self._read(name, days)

@@ -1,10 +1,10 @@
 """Continuous curation: each arriving drop becomes its curated ``dt`` partition.
 
-One stream per raw table; every micro-batch writes the curated partitions of
-the drops it holds (a drop is one file, and a batch holds whole files), with
-the batch's partitions replaced, so a replayed batch rewrites the same rows.
-The checkpoint records committed batches: a restart resumes after the last one
-and never loses or repeats a drop.
+One stream per raw table. A drop may have any number of files, and some may
+arrive late: every micro-batch adds a folder of its own to the partitions of the
+drops it holds, and a replayed batch replaces only that folder. The checkpoint
+records committed batches, so a restart resumes after the last one and every
+row is curated exactly once.
 """
 
 from __future__ import annotations
@@ -17,18 +17,18 @@ from pyspark.sql import functions as F
 from digiscore.config import RAW_TABLES
 from digiscore.operators.curation import curate, drop_counts
 from digiscore.sources.warehouse import Warehouse
-from digiscore.streaming.landing import read_drops
+from digiscore.streaming.landing import by_header, read_drops
 
 
-def _writer(warehouse: Warehouse, table: str):
+def _writer(warehouse: Warehouse, table: str, null_value: str | None):
     target = warehouse.curated(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # listed once for its drops, then written
+        batch = by_header(batch, table, null_value).persist()  # listed once for its drops, then written
         try:
             days = sorted(r[0] for r in batch.select("ingest_date").distinct().collect())
             if days:
-                target.write_many(curate(table, batch).withColumn("dt", F.col("ingest_date")), days)
+                target.add_batch(curate(table, batch).withColumn("dt", F.col("ingest_date")), days, batch_id)
         finally:
             batch.unpersist()
 
@@ -43,7 +43,7 @@ def run_curation(
     for table in tables:
         q = (
             read_drops(spark, landing, table, null_value=null_value)
-            .writeStream.foreachBatch(_writer(warehouse, table))
+            .writeStream.foreachBatch(_writer(warehouse, table, null_value))
             .option("checkpointLocation", f"{checkpoint}/{table}")
             .trigger(availableNow=True)
             .start()

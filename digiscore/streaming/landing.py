@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from digiscore.config import RAW_COLUMNS
+from digiscore.sources.raw import read_csv_files
 
 
 def raw_schema(table: str) -> StructType:
@@ -20,9 +21,9 @@ def raw_schema(table: str) -> StructType:
 
 
 def read_drops(
-    spark: SparkSession, landing: str, table: str, files_per_batch: int = 10, null_value: str | None = None
+    spark: SparkSession, landing: str, table: str, files_per_batch: int = 1_000, null_value: str | None = None
 ) -> DataFrame:
-    """The drops of one raw table as a stream, ``files_per_batch`` files per micro-batch.
+    """The drops of one raw table as a stream, ``files_per_batch`` files per micro-batch, with each row's ``file_path``.
 
     ``null_value`` is the text that stands for null in the files (by default an
     empty field).
@@ -37,4 +38,19 @@ def read_drops(
         .option("ignoreTrailingWhiteSpace", False)
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(f"{landing.rstrip('/')}/{table}")
+        .select("*", "_metadata.file_path")
     )
+
+
+def by_header(batch: DataFrame, table: str, null_value: str | None = None) -> DataFrame:
+    """A micro-batch of ``read_drops`` with its columns bound by header name.
+
+    A stream has one schema, which binds by position, while files may order
+    their columns differently. The batch therefore only says which files are new.
+    """
+    files = [r[0] for r in batch.select("file_path").distinct().collect()]
+    if not files:
+        return batch
+    base = files[0].split("/ingest_date=")[0]
+    options = {} if null_value is None else {"nullValue": null_value}
+    return read_csv_files(batch.sparkSession, sorted(files), (*RAW_COLUMNS[table], "ingest_date"), base=base, **options)

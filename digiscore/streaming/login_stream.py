@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digiscore.config import LOGIN_EVENT
-from digiscore.streaming.landing import read_drops
+from digiscore.streaming.landing import by_header, read_drops
 
 
-def _partials(out: str):
+def _partials(out: str, null_value: str | None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = (
-            batch.where((F.col("event") == F.lit(LOGIN_EVENT)) & F.col("customer_id").isNotNull())
+            by_header(batch, "channel_events", null_value)
+            .where((F.col("event") == F.lit(LOGIN_EVENT)) & F.col("customer_id").isNotNull())
             .groupBy("ingest_date", "customer_id")
             .agg(F.count(F.lit(1)).alias("logins"))
         )
@@ -30,7 +31,7 @@ def _partials(out: str):
 def run_login_counts(spark: SparkSession, landing: str, out: str, checkpoint: str, null_value: str | None = None) -> None:
     q = (
         read_drops(spark, landing, "channel_events", null_value=null_value)
-        .writeStream.foreachBatch(_partials(out))
+        .writeStream.foreachBatch(_partials(out, null_value))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -4,8 +4,8 @@ Each merge resolves the incoming drops to one record per id (as the customer
 snapshot does), then keeps, per id, the newer of the current and incoming
 record (by drop date, then the snapshot's tie-break), so reapplying a drop
 that was already merged changes nothing. Every merge writes a new version of
-the table named by the last drop it holds; a restart continues after the
-newest complete version.
+the table and the list of drops merged so far; a restart merges the drops that
+are not on the list, however late they arrive.
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digiscore.operators.snapshot import SNAPSHOT_COLUMNS, TIE_BREAK, customer_snapshot
-from digiscore.sources.tables import SUCCESS_MARKER, list_children, path_exists
+from digiscore.sources.tables import list_children, path_exists, read_text, write_text
+
+#: File in a complete version that lists the merged drops.
+MERGED = "_MERGED"
 
 
 class CustomerMaster:
@@ -25,29 +28,38 @@ class CustomerMaster:
         self.root = root.rstrip("/")
 
     def versions(self) -> list[str]:
-        out = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("through=") and path_exists(self.spark, f"{self.root}/{name}/{SUCCESS_MARKER}"):
-                out.append(name[len("through=") :])
-        return out
+        """Folders of the complete versions, oldest first."""
+        names = [n for n in list_children(self.spark, self.root) if n.startswith("version=")]
+        return [n for n in names if path_exists(self.spark, f"{self.root}/{n}/{MERGED}")]
+
+    def merged_drops(self) -> list[str]:
+        """Dates of the drops that the current table holds."""
+        done = self.versions()
+        return read_text(self.spark, f"{self.root}/{done[-1]}/{MERGED}").split() if done else []
 
     def current(self) -> DataFrame | None:
         v = self.versions()
         if not v:
             return None
-        return self.spark.read.parquet(f"{self.root}/through={v[-1]}")
+        return self.spark.read.parquet(f"{self.root}/{v[-1]}")
 
     def merge(self, drops: DataFrame, days: Sequence[str], drops_per_merge: int = 1) -> DataFrame:
-        """Merge the given drops (customers rows of those dates) in order; returns the current table."""
-        done = self.versions()
-        through = done[-1] if done else None
-        pending = sorted(d for d in set(days) if through is None or d > through)
+        """Merge the given drops (customers rows of those dates) in order; returns the current table.
+
+        A date without rows does not count as merged: its drop may still arrive.
+        """
+        merged_drops = self.merged_drops()
+        wanted = [d for d in days if d not in set(merged_drops)]
+        pending = sorted(r[0] for r in drops.where(F.col("ingest_date").isin(wanted)).select("ingest_date").distinct().collect())
         for i in range(0, len(pending), max(1, drops_per_merge)):
             chunk = pending[i : i + drops_per_merge]
             incoming = customer_snapshot(drops.where(F.col("ingest_date").isin(chunk)), chunk[-1])
             current = self.current()
             merged = incoming if current is None else _newer(current, incoming)
-            merged.write.mode("overwrite").parquet(f"{self.root}/through={chunk[-1]}")
+            merged_drops = sorted([*merged_drops, *chunk])
+            version = f"{self.root}/version={len(self.versions()) + 1:06d}"
+            merged.write.mode("overwrite").parquet(version)
+            write_text(self.spark, f"{version}/{MERGED}", "\n".join(merged_drops))
         cur = self.current()
         if cur is None:
             return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS))

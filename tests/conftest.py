@@ -21,6 +21,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package too.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     scratch = tempfile.mkdtemp(prefix="digiscore-tests-")
     session = (
         SparkSession.builder.master("local[8]")

@@ -17,7 +17,7 @@ def test_merge_resume_and_reapply(spark, odd_dir, scratch_dir):
     days = date_range("2025-06-01", "2025-09-28")
     master = CustomerMaster(spark, f"{scratch_dir}/master")
     master.merge(drops, days[:40], drops_per_merge=7)  # a run that stopped after 40 drops
-    assert master.versions()[-1] == days[39]
+    assert master.merged_drops()[-1] == days[39]
     final = master.merge(drops, days, drops_per_merge=25)
     want = _rows(customer_snapshot(drops, days[-1]))
     assert _rows(final) == want

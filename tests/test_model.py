@@ -90,7 +90,7 @@ def test_planted_clusters_recovered_and_model_round_trips(spark, scratch_dir):
     x = centres[truth].copy()
     x[:, 6] += rng.normal(scale=10.0, size=len(x))
     feats = _features(spark, x)
-    r = fit_segment_model(feats, ModelConfig(silhouette_probes=1000))
+    r = fit_segment_model(feats, ModelConfig())
     assert r.training_rows == 200 and sorted(r.cluster_rows.values()) == [50, 50, 50, 50]
     labels = {row["customer_id"]: row["segment"] for row in predict(r.pipeline, feats, ["customer_id"]).collect()}
     pairs = {(int(truth[i]), labels[f"C{i:04d}"]) for i in range(len(x))}

@@ -58,6 +58,6 @@ def test_estimate_within_five_percent(spark):
     lab = rng.integers(0, 3, size=1500)
     x = centres[lab] + rng.normal(size=(1500, 2))
     exact = brute(x, lab)
-    r = silhouette(_df(spark, x, lab), ["x0", "x1"], "label", max_probes=600, key=["key"])
-    assert r.probe_rows == 600
+    r = silhouette(_df(spark, x, lab), ["x0", "x1"], "label", error=0.05, chunk=200)
+    assert 200 <= r.probe_rows <= 1500
     assert abs(r.silhouette - exact) <= 0.05 * abs(exact)
