@@ -76,12 +76,11 @@ def count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, SIZE * SIZE), np.int64)
         for frame in frames:
-            for text, is_target in zip(frame["text"], frame["is_target"]):
-                pairs = shared.value.pairs(text)
-                if len(pairs) > 1:
-                    np.add.at(total[1], pairs, 1)
-                    if is_target:
-                        np.add.at(total[0], pairs, 1)
+            for row, texts in enumerate((frame["text"][frame["is_target"]], frame["text"])):
+                for at in range(0, len(texts), 1_000):
+                    pairs = [p for t in texts.iloc[at : at + 1_000] if len(p := shared.value.pairs(t)) > 1]
+                    if pairs:
+                        total[row] += np.bincount(np.concatenate(pairs), minlength=SIZE * SIZE)
         total = total.reshape(2, SIZE, SIZE)
         for first in np.flatnonzero(total[1].any(axis=1)):
             yield pd.DataFrame({"first": [first], "target": [total[0, first].tobytes()], "all": [total[1, first].tobytes()]})
