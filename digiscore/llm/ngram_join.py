@@ -192,7 +192,11 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     equal = staged(prints.where("n_shingles > 0").groupBy("d1", "d2", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "sets")
     keys = prints.join(equal, ["doc_id", "d1", "d2", "n_shingles"], "left_semi").select("doc_id", F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    family = components(keys.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    # A set's hubs (one per band at most) are tied to the least of them, which keeps what is
+    # connected and leaves about one link per set however many bands it shares with others.
+    ties = keys.join(hubs, "key").groupBy("doc_id").agg(F.collect_set("hub").alias("hubs"))
+    ties = ties.select(F.explode(F.concat(F.array("doc_id"), "hubs")).alias("a"), F.array_min("hubs").alias("b"))
+    family = components(ties)
     by_hash = Window.partitionBy("component").orderBy("near", "id")
     near = prints.join(equal, ["doc_id", "d1", "d2", "n_shingles"], "left_semi")
     near = near.select(F.col("doc_id").alias("id"), F.get("bands", F.lit(0)).alias("near"), "d1").distinct()
