@@ -26,7 +26,7 @@ WINDOW = 2_048
 #: Id that ends every document.
 END = 1
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -34,33 +34,45 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 class WordIds(dict):
     """Ids of each word, as bytes of unsigned 32-bit integers, made when first asked for.
 
-    The tokenizer splits at white space before anything else, so a text's ids
-    are those of its words in a row.
+    The tokenizer splits at white space before anything else and ignores case,
+    so a text's ids are those of its words in a row. A full stop or comma behind
+    a letter is a token of its own.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer_json: str):
+        super().__init__()
+        self.tokenizer_json = tokenizer_json
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def __missing__(self, word: str) -> bytes:
+    def __reduce__(self):
+        return WordIds, (self.tokenizer_json,)
+
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
+    def of(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, (text or "").encode().lower().replace(b"\n", b" ").split(b" ")))
+
 
 def tokenise(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """(part, first, doc_id, n_tokens, ids): each document's ids and its place in its partition."""
     end = np.array([END], "<u4").tobytes()
+    shared = docs.sparkSession.sparkContext.broadcast(WordIds(tokenizer_json))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        words, part, first = WordIds(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, first = shared.value, TaskContext.get().partitionId(), 0  # a worker's tasks share the words it knows
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 piece = batch.slice(at, 500)
-                ids = [b"".join(map(words.__getitem__, (t.as_py() or "").replace("\n", " ").split(" "))) + end for t in piece.column(1)]
+                ids = [words.of(t.as_py()) + end for t in piece.column(1)]
                 sizes = np.array([len(i) // 4 for i in ids], np.int64)
                 starts = first + np.cumsum(sizes) - sizes
                 first += int(sizes.sum())

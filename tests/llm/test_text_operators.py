@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from digiscore.llm import chat_format, language_id, lm_scoring, ngram_join, packing, quality_rules, secret_scan, source_mixing, top_k_search, url_filter
 
@@ -104,7 +104,7 @@ def test_automaton_knows_its_format():
 def test_packing_is_an_exact_round_trip(spark):
     vocabulary = {c: i + 2 for i, c in enumerate("abcdefghijklmnopqrstuvwxyz")} | {"?": 0}
     tokenizer = Tokenizer(models.BPE(vocabulary, [], unk_token="?"))
-    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.normalizer, tokenizer.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.Whitespace()
     texts = [*ODD_TEXTS, *(prose(s, 5 * s) for s in range(12))]
     pieces = packing.pack(docs(spark, texts).repartition(3), tokenizer.to_str(), window=64).toPandas()
     for i, t in enumerate(texts):
