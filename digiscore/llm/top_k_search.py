@@ -22,7 +22,7 @@ from digiscore.llm.common import staged, table
 #: Vectors in a block of candidates, and queries in a block of queries.
 BLOCK, QUERY_BLOCK = 8_192, 512
 #: Candidate blocks that one task takes with a block of queries.
-TASK_BLOCKS = 8
+TASK_BLOCKS = 2
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -60,23 +60,25 @@ def search_block(q: np.ndarray, own: int, ids: np.ndarray, x: np.ndarray, order:
     Ties go to the smaller id, so a vector is skipped only if its score must be
     below the k-th best.
     """
-    used = np.flatnonzero(q)
-    lists = np.where(q[used, None] > 0, order[used, ::-1], order[used])
-    met = np.zeros(len(ids), bool)
+    n, up, down = len(ids), np.flatnonzero(q > 0), np.flatnonzero(q < 0)
+    met = np.zeros(n, bool)
     depth, step = 0, max(1, k)
-    while depth < len(ids):
-        end = min(len(ids), depth + step)
-        new = np.unique(lists[:, depth:end]) if len(used) else np.arange(len(ids))
-        new = new[~met[new]]
+    while depth < n:
+        end = min(n, depth + step)
+        new = np.zeros(n, bool)
+        new[order[up, n - end : n - depth]] = True
+        new[order[down, depth:end]] = True
+        if not len(up) + len(down):
+            new[:] = True  # every score is 0
+        new = np.flatnonzero(new & ~met)
         met[new] = True
         score = x[new] @ q
         if len(best) == k:
             keep = score >= best[-1][0]
             new, score = new[keep], score[keep]
         best = sorted(best + [(s, -i) for s, i in zip(score.tolist(), ids[new].tolist()) if i != own], reverse=True)[:k]
-        if met.all():
-            break
-        if len(best) == k and x[lists[:, end - 1], used] @ q[used] < best[-1][0]:
+        bound = x[order[up, n - end], up] @ q[up] + x[order[down, end - 1], down] @ q[down]
+        if met.all() or (len(best) == k and bound < best[-1][0]):
             break
         depth, step = end, step * 4
     return best
