@@ -9,7 +9,7 @@ of a document keeps its boundaries, so any document can be put together again.
 from __future__ import annotations
 
 import os
-import zlib
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,7 +54,8 @@ class WordIds(dict):
         if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            numbers = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(numbers)}I", *numbers)
         self[word] = ids
         return ids
 
@@ -72,7 +73,7 @@ def tokenise(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 piece = batch.slice(at, 500)
-                ids = [words.of(t.as_py()) + end for t in piece.column(1)]
+                ids = [words.of(t) + end for t in piece.column(1).to_pylist()]
                 sizes = np.array([len(i) // 4 for i in ids], np.int64)
                 starts = first + np.cumsum(sizes) - sizes
                 first += int(sizes.sum())
