@@ -8,9 +8,14 @@ rule is recursive and dates are published in order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from digiscore.config import MODEL_INPUTS
+from digiscore.functions.columns import zero_fill
+
 
 def band_label(cdi: str | Column = "cdi", width: int = 20) -> Column:
     """Score band: cdi div width."""
@@ -97,3 +102,79 @@ def segment_churn(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 def segment_transitions(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("segment_prev", "segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def compare_deltas(labels: DataFrame, deltas: Sequence[int]) -> DataFrame:
+    """(delta, changes, flip_flops, off_label): what each hysteresis delta does to a history.
+
+    labels: customer_id, dt, cdi, label, at most one row per customer and date.
+    ``changes`` counts customer-days whose segment differs from the day before,
+    ``flip_flops`` the changes back to the segment of two days before, and
+    ``off_label`` the days on which the segment is not the label. All deltas
+    share one shuffle by customer.
+    """
+    w = Window.partitionBy("customer_id").orderBy("dt")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+
+    def has_row(days_before: int) -> Column:
+        day = F.date_format(F.date_sub(F.to_date("dt"), days_before), "yyyy-MM-dd")
+        return F.coalesce(F.lag("dt", days_before).over(w) == day, F.lit(False))
+
+    moves = labels.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "dt", "label", has_row(1).alias("has_1"), has_row(2).alias("has_2"),
+        F.abs(F.col("cdi") - F.lag("cdi").over(w)).alias("move"),
+    )
+    published = moves.select(
+        "*",
+        *[
+            F.last(F.when(~F.col("has_1") | (F.col("move") >= d), F.col("label")), ignorenulls=True).over(upto).alias(f"segment_{d}")
+            for d in deltas
+        ],
+    )
+    marked = published.select(
+        *[
+            c
+            for d in deltas
+            for s in [F.col(f"segment_{d}")]
+            for changed in [F.col("has_1") & (s != F.lag(s).over(w))]
+            for c in (
+                changed.alias(f"changed_{d}"),
+                (changed & F.col("has_2") & (s == F.lag(s, 2).over(w))).alias(f"back_{d}"),
+                (s != F.col("label")).alias(f"off_{d}"),
+            )
+        ]
+    )
+    counts = marked.agg(*[F.count_if(F.col(c)).alias(c) for c in marked.columns])
+    rows = [
+        F.struct(
+            F.lit(d).alias("delta"),
+            F.col(f"changed_{d}").alias("changes"),
+            F.col(f"back_{d}").alias("flip_flops"),
+            F.col(f"off_{d}").alias("off_label"),
+        )
+        for d in deltas
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def segment_personas(segments: DataFrame, features: DataFrame) -> DataFrame:
+    """(segment, input, customers, mean, lift): each segment's average inputs against all customers'.
+
+    ``lift`` is the distance from the overall mean in standard deviations, 0
+    where all customers have the same value. Null and NaN count as 0.
+    """
+    values = features.select("customer_id", *[zero_fill(c).alias(c) for c in MODEL_INPUTS])
+    wide = segments.join(values, "customer_id").rollup("segment").agg(
+        F.grouping("segment").alias("overall"),
+        F.count(F.lit(1)).alias("customers"),
+        *[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("spread")).alias(c) for c in MODEL_INPUTS],
+    )
+    inputs = [F.struct(F.lit(c).alias("input"), F.col(f"{c}.mean").alias("mean"), F.col(f"{c}.spread").alias("spread")) for c in MODEL_INPUTS]
+    long = wide.select("segment", "overall", "customers", F.inline(F.array(*inputs)))
+    everyone = F.max(F.when(F.col("overall") == 1, F.struct("mean", "spread"))).over(Window.partitionBy("input"))
+    lift = F.when(F.col("everyone.spread") > 0, (F.col("mean") - F.col("everyone.mean")) / F.col("everyone.spread"))
+    return (
+        long.withColumn("everyone", everyone)
+        .where("overall = 0")
+        .select("segment", "input", "customers", "mean", F.coalesce(lift, F.lit(0.0)).alias("lift"))
+    )

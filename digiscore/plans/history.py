@@ -9,6 +9,7 @@ complete is not redone, so a stopped backfill resumes where it stopped.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,3 +63,13 @@ def write_metrics(target: DatedTable, rows: DataFrame, days: Sequence[str]) -> D
     """Replace the metric rows of ``days`` (a rerun never adds rows)."""
     target.write_many(rows, list(days))
     return target.read(list(days))
+
+
+def published_pair(segments: DatedTable, day: str) -> DataFrame:
+    """The published segments of ``day`` and the day before with their dt, whether stored as CSV or Parquet.
+
+    A day that was not published has no rows.
+    """
+    parts = [(d, segments.read_either(d)) for d in (shift_date(day, -1), day)]
+    found = [rows.withColumn("dt", F.lit(d)) for d, rows in parts if rows is not None]
+    return reduce(DataFrame.unionByName, found) if found else segments.read([])

@@ -191,9 +191,9 @@ class DailyJob:
     # ---- metrics --------------------------------------------------------
     def daily_metrics(self, day: str) -> DataFrame:
         """Metric rows of ``day`` over the published segments, replacing an earlier run's rows."""
-        from digiscore.plans.history import metrics_for, write_metrics
+        from digiscore.plans.history import metrics_for, published_pair, write_metrics
 
-        segs = self.warehouse.segments.read([self.previous(day), day])
+        segs = published_pair(self.warehouse.segments, day)
         require_rows(segs.where(F.col("dt") == day), f"segments of {day}")
         return write_metrics(self.warehouse.metrics, metrics_for(segs, [day], self.settings.monitor), [day])
 

@@ -11,19 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digiscore.config import Calendar, MonitorConfig
+from digiscore.config import MODEL_INPUTS, Calendar, MonitorConfig
 from digiscore.operators import drift
 from digiscore.operators.segments import (
     band_label,
+    compare_deltas,
     segment_churn,
+    segment_personas,
     segment_sizes,
     segment_transitions,
     shared_pairs,
 )
-from digiscore.plans.history import metrics_for, publish_segments, write_metrics
-from digiscore.plans.jobs import DailyJob
+from digiscore.plans.history import metrics_for, publish_segments, published_pair, write_metrics
+from digiscore.plans.jobs import DailyJob, require_rows
 from digiscore.plans.sql_parts import CAL, PREV_DATE, RUN_DATE, scores_multi_ctes
 from digiscore.sources.catalog import SEGMENTS_VIEW, register_segment_table
+from digiscore.sources.raw import RawDrops
+from digiscore.sources.tables import DatedTable
 
 BANDED = "banded"
 
@@ -397,3 +401,66 @@ def banded_segments_windowed(spark: SparkSession, sf_dir: str, cal: Calendar = C
 
 
 BANDED_SEGMENTS_WINDOWED_SQL = BANDED_SEGMENT_HISTORY_SQL
+
+
+COMPARED_DELTAS = (0, 5, 10, 15, 20)
+
+
+def hysteresis_delta_comparison(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar(), monitor: MonitorConfig = MonitorConfig()) -> DataFrame:
+    """How different hysteresis deltas trade segment flip-flops against segments that lag behind the score."""
+    from digiscore.plans.score_reports import score_history_of
+
+    scores = score_history_of(spark, sf_dir, cal.history_dates())
+    return compare_deltas(scores.withColumn("label", band_label("cdi", monitor.band_width)), COMPARED_DELTAS)
+
+
+def _delta_sql(delta: int) -> str:
+    return f"""SELECT * FROM (WITH {banded_ctes(CAL.history_start, RUN_DATE, delta)}
+SELECT {delta} AS delta, count(*) FILTER (WHERE t.segment <> p.segment)::BIGINT AS changes,
+       count(*) FILTER (WHERE t.segment <> p.segment AND t.segment = q.segment)::BIGINT AS flip_flops,
+       count(*) FILTER (WHERE t.segment <> t.label)::BIGINT AS off_label
+FROM banded t
+LEFT JOIN banded p ON p.customer_id = t.customer_id AND CAST(p.dt AS DATE) = CAST(t.dt AS DATE) - 1
+LEFT JOIN banded q ON q.customer_id = t.customer_id AND CAST(q.dt AS DATE) = CAST(t.dt AS DATE) - 2)"""
+
+
+HYSTERESIS_DELTA_COMPARISON_SQL = " UNION ALL ".join(_delta_sql(d) for d in COMPARED_DELTAS)
+
+
+def segment_personas_day(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar()) -> DataFrame:
+    """What sets each published segment of the run date apart: its average model inputs against all customers'."""
+    from digiscore.operators.features import build_features
+
+    segments = banded_segments_windowed(spark, sf_dir, cal).where(F.col("dt") == cal.run_date).select("customer_id", "segment")
+    return segment_personas(segments, build_features(RawDrops(spark, sf_dir), cal.run_date))
+
+
+_INPUT_ROWS = " UNION ALL ".join(
+    f"SELECT segment, '{c}' AS input, CASE WHEN {c} IS NULL OR isnan({c}::DOUBLE) THEN 0.0 ELSE {c}::DOUBLE END AS value FROM joined"
+    for c in MODEL_INPUTS
+)
+
+SEGMENT_PERSONAS_DAY_SQL = f"""
+WITH {BANDED_HISTORY},
+joined AS (SELECT * FROM banded JOIN features_m USING (customer_id, dt) WHERE dt = '{RUN_DATE}'),
+v AS ({_INPUT_ROWS}),
+everyone AS (SELECT input, avg(value) AS m, stddev_pop(value) AS s FROM v GROUP BY input)
+SELECT segment, input, count(*)::BIGINT AS customers, avg(value) AS mean,
+       CASE WHEN any_value(s) > 0 THEN (avg(value) - any_value(m)) / any_value(s) ELSE 0.0 END AS lift
+FROM v JOIN everyone USING (input) GROUP BY segment, input
+"""
+
+
+def metrics_from_parquet_segments(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar()) -> DataFrame:
+    """The run date's metric rows when its segments were published as Parquet and the day before as CSV."""
+    job = DailyJob(spark, sf_dir)
+    history = banded_history(job, cal.history_dates())
+    published = job.warehouse.sub("mixed_formats").segments
+    published.write(history.where(F.col("dt") == cal.previous_date), cal.previous_date)
+    DatedTable(spark, published.root, published.schema).write(history.where(F.col("dt") == cal.run_date), cal.run_date)
+    segments = published_pair(published, cal.run_date)
+    require_rows(segments.where(F.col("dt") == cal.run_date), f"segments of {cal.run_date}")
+    return metrics_for(segments, [cal.run_date]).select("dt", "metric", "segment", "value")
+
+
+METRICS_FROM_PARQUET_SEGMENTS_SQL = DAILY_METRICS_DAY_SQL

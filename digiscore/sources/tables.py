@@ -148,6 +148,20 @@ class DatedTable:
             return reader.option("header", True).options(**EXACT_TEXT).csv(self.partition_path(day))
         return reader.option("recursiveFileLookup", True).parquet(self.partition_path(day))
 
+    def read_either(self, day: str) -> DataFrame | None:
+        """The rows of one complete partition from its CSV files or, where it has none, its Parquet files.
+
+        A date that holds both is read once. None when the date was never written.
+        """
+        if not self.is_complete(day):
+            return None
+        names = list_children(self.spark, self.partition_path(day))
+        fmt = "csv" if any(".csv" in n for n in names) else "parquet"
+        reader = self.spark.read.schema(self.schema).option("pathGlobFilter", f"*.{fmt}*")
+        if fmt == "csv":
+            reader = reader.option("header", True).options(**EXACT_TEXT)
+        return reader.format(fmt).load(self.partition_path(day))
+
     def read(self, days: list[str] | None = None) -> DataFrame:
         """Rows of all (or the given) complete partitions, with ``dt`` as text."""
         days = self.dates() if days is None else [d for d in days if self.is_complete(d)]

@@ -17,6 +17,7 @@ RAW_TABLES = (
     "marketing",
     "auth_events",
     "metric_points",
+    "stored_files",
 )
 
 
