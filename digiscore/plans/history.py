@@ -32,12 +32,14 @@ def publish_segments(
 
     labels_of(day) gives customer_id, cdi, label. The first day starts from
     its labels when ``fresh_start``; otherwise it reads the partition of the
-    day before when one exists.
+    day before when one exists. Days after a day that is published anew are
+    published anew too, since they carry its segments on.
     """
     days = sorted(set(days))
     for i, day in enumerate(days):
         if resume and target.is_complete(day):
             continue
+        resume = False
         if i == 0 and fresh_start:
             yesterday = None
         else:

@@ -17,7 +17,7 @@ from digiscore.config import RAW_TABLES, Settings, shift_date
 from digiscore.operators.curation import curate, drop_counts
 from digiscore.operators.features import build_feature_history, build_features
 from digiscore.functions.scoring import with_score
-from digiscore.session import workspace
+from digiscore.session import snapshot_workspace, workspace
 from digiscore.sources.raw import MissingInputError, RawDrops
 from digiscore.sources.warehouse import CuratedDrops, Warehouse
 
@@ -222,3 +222,8 @@ def _dates(first: str, last: str) -> list[str]:
     from digiscore.config import date_range
 
     return date_range(first, last)
+
+
+def report_job(spark: SparkSession, raw_root: str) -> DailyJob:
+    """The daily job for reports: finished partitions count only while the raw input is unchanged."""
+    return DailyJob(spark, raw_root, snapshot_workspace(spark, raw_root))

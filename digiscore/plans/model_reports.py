@@ -13,7 +13,7 @@ from digiscore.operators import features as feat
 from digiscore.operators.silhouette import silhouette
 from digiscore.operators.segments import band_label
 from digiscore.plans.history import publish_segments
-from digiscore.plans.jobs import DailyJob
+from digiscore.plans.jobs import report_job
 from digiscore.plans.sql_parts import CAL, RUN_DATE, WINDOW_START, features_multi_ctes, scores_ctes
 from digiscore.plans.training import load_model, predict
 from digiscore.sources.raw import RawDrops
@@ -45,7 +45,7 @@ SELECT dt, rows FROM sizes ORDER BY dt DESC LIMIT 90
 
 
 def _training_features(spark: SparkSession, sf_dir: str, cal: Calendar, n: int = 90) -> DataFrame:
-    job = DailyJob(spark, sf_dir)
+    job = report_job(spark, sf_dir)
     return job.build_feature_history(job.training_dates(cal.run_date, n))
 
 
@@ -242,7 +242,7 @@ SELECT id AS customer_id, arg_min(seg, [distance, seg]) ::INTEGER AS segment, mi
 
 def centroid_segment_history(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar(), monitor: MonitorConfig = MonitorConfig()) -> DataFrame:
     """Daily segments from the fixed centres (each day standardised on its own), with hysteresis."""
-    job = DailyJob(spark, sf_dir)
+    job = report_job(spark, sf_dir)
     days = cal.history_dates()
     job.build_feature_history(days)
     centres = [[v] * len(MODEL_INPUTS) for v in FIXED_CENTRE_VALUES]
@@ -258,7 +258,7 @@ def centroid_segment_history(spark: SparkSession, sf_dir: str, cal: Calendar = C
 
 
 def _fit(spark: SparkSession, sf_dir: str, cal: Calendar, cfg: ModelConfig = ModelConfig()):
-    job = DailyJob(spark, sf_dir)
+    job = report_job(spark, sf_dir)
     return job, job.train(cal.run_date)
 
 
@@ -291,7 +291,7 @@ def model_save_reload(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar
 
 def train_model_history(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar()) -> DataFrame:
     """Refit the model for every date of the history window, each on its own 90 latest partitions."""
-    job = DailyJob(spark, sf_dir)
+    job = report_job(spark, sf_dir)
     days = cal.history_dates()
     windows = {d: job.training_dates(d) for d in days}
     # Every fit reads 90 of the same dates: read the union once and keep it for all fits.

@@ -23,7 +23,7 @@ from digiscore.operators.segments import (
     shared_pairs,
 )
 from digiscore.plans.history import metrics_for, publish_segments, published_pair, write_metrics
-from digiscore.plans.jobs import DailyJob, require_rows
+from digiscore.plans.jobs import DailyJob, report_job, require_rows
 from digiscore.plans.sql_parts import CAL, PREV_DATE, RUN_DATE, scores_multi_ctes
 from digiscore.sources.catalog import SEGMENTS_VIEW, register_segment_table
 from digiscore.sources.raw import RawDrops
@@ -48,7 +48,7 @@ def banded_history(job: DailyJob, days: list[str], monitor: MonitorConfig = Moni
 
 def banded_segment_history(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar()) -> DataFrame:
     """Band segments with hysteresis for every date of the history window, published in date order."""
-    job = DailyJob(spark, sf_dir)
+    job = report_job(spark, sf_dir)
     out = banded_history(job, cal.history_dates())
     register_segment_table(spark, job.warehouse.sub(BANDED))
     return out
@@ -224,7 +224,7 @@ PREVIEW_SEGMENTS_SQL = (
 
 
 def _scores_pair_hist(spark: SparkSession, sf_dir: str, days: list[str]) -> DataFrame:
-    job = DailyJob(spark, sf_dir)
+    job = report_job(spark, sf_dir)
     return job.score_history(days)
 
 
@@ -309,7 +309,7 @@ def _metrics_table(job: DailyJob):
 
 def daily_metrics_day(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar()) -> DataFrame:
     """The run date's metric rows over band segments, written under dt=D (a rerun replaces them)."""
-    job = DailyJob(spark, sf_dir)
+    job = report_job(spark, sf_dir)
     segs = banded_history(job, cal.history_dates())
     rows = metrics_for(segs, [cal.run_date])
     return write_metrics(_metrics_table(job), rows, [cal.run_date]).select("dt", "metric", "segment", "value")
@@ -349,7 +349,7 @@ DAILY_METRICS_DAY_SQL = _metrics_sql(f"dt = '{RUN_DATE}'")
 
 def daily_metrics_history(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar()) -> DataFrame:
     """Metric rows of every date of the history window, keyed by dt; reruns replace their dates."""
-    job = DailyJob(spark, sf_dir)
+    job = report_job(spark, sf_dir)
     days = cal.history_dates()
     segs = banded_history(job, days)
     return write_metrics(_metrics_table(job), metrics_for(segs, days), days).select("dt", "metric", "segment", "value")
@@ -453,7 +453,7 @@ FROM v JOIN everyone USING (input) GROUP BY segment, input
 
 def metrics_from_parquet_segments(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar()) -> DataFrame:
     """The run date's metric rows when its segments were published as Parquet and the day before as CSV."""
-    job = DailyJob(spark, sf_dir)
+    job = report_job(spark, sf_dir)
     history = banded_history(job, cal.history_dates())
     published = job.warehouse.sub("mixed_formats").segments
     published.write(history.where(F.col("dt") == cal.previous_date), cal.previous_date)

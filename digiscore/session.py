@@ -13,6 +13,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 PACKAGE_FOLDER = "digiscore"
 
@@ -47,3 +48,15 @@ def workspace(spark: SparkSession, source: str) -> str:
     """
     key = hashlib.sha1(os.path.abspath(source).encode() if "://" not in source else source.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/{PACKAGE_FOLDER}/{key}"
+
+
+def snapshot_workspace(spark: SparkSession, source: str) -> str:
+    """Workspace of reports over an input root as it is now.
+
+    Its name depends on the path, length and time of every input file, so
+    partitions finished earlier are used again only while the input is the same.
+    File contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    mark = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return f"{workspace(spark, source)}/input-{mark & (2**64 - 1):016x}"
