@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,8 +21,8 @@ from digiscore.llm.common import staged, table
 
 #: Vectors in a block of candidates, and queries in a block of queries.
 BLOCK, QUERY_BLOCK = 8_192, 512
-#: Candidate blocks that one task takes with a block of queries.
-TASK_BLOCKS = 2
+#: Candidate blocks, and about how many query blocks, that one task takes.
+TASK_BLOCKS, TASK_QUERY_BLOCKS = 2, 16
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -94,10 +94,19 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """
     candidates = staged(blocks(vectors, BLOCK), "vectors")
     parts = max(1, -(-candidates.count() // TASK_BLOCKS))
-    asked = blocks(queries, QUERY_BLOCK)
-    # Every block of queries visits every part of the candidates; a part is one task's work.
-    left = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).withColumn("share", F.xxhash64("ids"))
-    right = candidates.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
+    asked = staged(blocks(queries, QUERY_BLOCK), "queries")
+    shares = max(1, -(-asked.count() // TASK_QUERY_BLOCKS))
+
+    def everywhere(name: str, n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
+
+    def dealt(name: str, n: int) -> Column:
+        return F.pmod(F.xxhash64("ids"), F.lit(n)).cast("int").alias(name)
+
+    # Every share of the queries meets every part of the candidates in a task of its own,
+    # so a task's memory does not grow with either table.
+    left = asked.select("*", dealt("share", shares), everywhere("part", parts))
+    right = candidates.select("*", dealt("part", parts), everywhere("share", shares))
 
     def search(key: tuple, asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
         best: dict[tuple[int, int], list[tuple[float, int]]] = {}
@@ -112,7 +121,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
         found = [(int(owners[n][at]), -i, int(s), n * QUERY_BLOCK + at) for (n, at), top in best.items() for s, i in top]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score", "at"])
 
-    found = left.groupBy("part").cogroup(right.groupBy("part")).applyInPandas(search, "query_id long, vec_id long, score long, at long")
+    found = left.groupBy("part", "share").cogroup(right.groupBy("part", "share")).applyInPandas(search, "query_id long, vec_id long, score long, at long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.select("query_id", "vec_id", "score").distinct()
