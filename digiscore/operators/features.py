@@ -6,15 +6,16 @@ left-joined to the customer snapshot; all joins share the ``customer_id`` key,
 so the aggregates' hash partitioning is reused.
 
 Many dates (history, training): activity is first reduced to one row per
-customer and drop, then the snapshot rows of every run date are placed among
-those daily rows and a 90-drop range window sums them. Every daily row is read
-once whatever the number of run dates, and no customer contributes more than
-one row per drop to the windowed shuffle.
+customer and drop. Each such row marks the days on which it enters and leaves
+the 90-drop window, and running sums over these days give the features of every
+run date. Every table is read once whatever the number of run dates, and no
+customer sends more than a few rows per drop through the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,8 +150,7 @@ def build_features(raw: RawDrops, run_date: str) -> DataFrame:
 
 # Additive daily activity measures, summed over the 90-drop window of a run date.
 # Notionals are split into a finite sum and counts of NaN and infinite values, so
-# that window sums can be formed as differences of running sums without a NaN or
-# an infinity outside the window leaking into it.
+# that a NaN or an infinity outside the window does not leak into it.
 _DAILY_MEASURES = (
     "t_total",
     "t_digital",
@@ -164,6 +164,7 @@ _DAILY_MEASURES = (
     "k_total",
     "k_digital",
 )
+_DAILY_COUNTS = tuple(m for m in _DAILY_MEASURES if m != "n_sum")
 
 
 def _daily_rows(df: DataFrame, **measures: Column) -> DataFrame:
@@ -225,8 +226,12 @@ def build_feature_history(raw: RawDrops, run_dates: Sequence[str], drops: int =
     those change points and then spread over the days between them:
 
     * a drop's activity counts from its own day (or the first run date) until
-      ``drops`` days later: it adds its measures on the first of those days and
+      ``drops`` days later: it adds its counts on the first of those days and
       subtracts them on the day after the last one;
+    * amounts are never subtracted, since a large one would leave its rounding
+      error behind. Days are cut into blocks of ``drops`` days from the first run
+      date on: a window holds what entered it in the current block so far, plus
+      what leaves it later in the same block;
     * a customer record takes effect on its drop (or the first run date) and
       holds until the next record; statements only ever switch the electronic
       flag on;
@@ -242,37 +247,34 @@ def build_feature_history(raw: RawDrops, run_dates: Sequence[str], drops: int =
     dates = sorted(set(run_dates))
     if not dates:
         raise ValueError("no run dates")
-    d0, d1 = F.unix_date(F.to_date(F.lit(dates[0]))), F.unix_date(F.to_date(F.lit(dates[-1])))
+    d0, d1 = (date.fromisoformat(d).toordinal() - date(1970, 1, 1).toordinal() for d in (dates[0], dates[-1]))
+    last_block_end = d0 + ((d1 - d0) // drops + 1) * drops - 1
     first = activity_window(dates[0], drops)[0]
 
-    daily = daily_activity(raw, first, dates[-1])
-    t = day_number("ingest_date")
-    start = F.greatest(t, d0)
-    end = F.least(t + F.lit(drops - 1), d1)
-    measures = [F.col(m) for m in _DAILY_MEASURES]
-    no_record = F.lit(None).cast("struct<t:int,has_robo_advice:string>")
-    counts = start <= end
-    # Statements switch the electronic flag on for good; activity counts only in its window.
-    adds = daily.where(counts | F.col("electronic").isNotNull()).select(
-        "customer_id",
-        start.alias("p"),
-        *[F.when(counts, m).alias(n) for m, n in zip(measures, _DAILY_MEASURES)],
-        "electronic",
-        no_record.alias("record"),
+    daily = daily_activity(raw, first, dates[-1]).withColumn("t", day_number("ingest_date"))
+    t, gone = F.col("t"), F.col("t") + drops
+    counts = gone > d0
+    leaves = counts & ((gone <= d1) | (F.col("n_sum").isNotNull() & (gone <= last_block_end)))
+    moves = F.array(
+        F.struct(F.when(counts | F.col("electronic").isNotNull(), F.greatest(t, F.lit(d0))).alias("p"), F.lit(1).alias("sign")),
+        F.struct(F.when(leaves, F.least(gone, F.lit(d1 + 1))).alias("p"), F.lit(-1).alias("sign")),
     )
-    removes = daily.where(counts & (end < d1)).select(
+    enters = F.col("move.sign") == 1
+    activity = daily.withColumn("move", F.explode(moves)).where("move.p is not null").select(
         "customer_id",
-        (end + 1).alias("p"),
-        *[(-m).alias(n) for m, n in zip(measures, _DAILY_MEASURES)],
-        F.lit(None).cast("double").alias("electronic"),
-        no_record.alias("record"),
+        F.col("move.p").alias("p"),
+        *[F.when(counts, F.col(m) * F.col("move.sign")).alias(m) for m in _DAILY_COUNTS],
+        F.when(enters & (t >= d0), F.col("n_sum")).alias("n_in"),
+        F.when(~enters, F.col("n_sum")).alias("n_out"),
+        F.when(enters, F.col("electronic")).alias("electronic"),
+        F.lit(None).cast("struct<t:int,has_robo_advice:string>").alias("record"),
     )
     customers = valid_customer_rows(raw.slice("customers", None, dates[-1]))
     records = customers.groupBy("customer_id", "ingest_date").agg(F.max(F.struct(*TIE_BREAK)).alias("r")).select(
         "customer_id",
-        F.greatest(day_number("ingest_date"), d0).alias("p"),
-        *[F.lit(None).cast("double" if m == "n_sum" else "bigint").alias(m) for m in _DAILY_MEASURES],
-        F.lit(None).cast("double").alias("electronic"),
+        F.greatest(day_number("ingest_date"), F.lit(d0)).alias("p"),
+        *[F.lit(None).cast("bigint").alias(m) for m in _DAILY_COUNTS],
+        *[F.lit(None).cast("double").alias(m) for m in ("n_in", "n_out", "electronic")],
         F.struct(day_number("ingest_date").alias("t"), F.col("r.has_robo_advice").alias("has_robo_advice")).alias("record"),
     )
     # One exchange on customer_id serves both the per-day aggregation and the
@@ -281,27 +283,30 @@ def build_feature_history(raw: RawDrops, run_dates: Sequence[str], drops: int =
     # fixed so that adaptive execution does not merge it into a few tasks.
     parts = int(raw.spark.conf.get("spark.sql.shuffle.partitions"))
     points = (
-        adds.unionByName(removes)
-        .unionByName(records)
+        activity.unionByName(records)
         .repartition(parts, "customer_id")
         .groupBy("customer_id", "p")
         .agg(
-            *[F.sum(m).alias(m) for m in _DAILY_MEASURES],
+            *[F.sum(m).alias(m) for m in (*_DAILY_COUNTS, "n_in", "n_out")],
             F.max("electronic").alias("electronic"),
             F.max("record").alias("record"),
         )
+        .withColumn("block", F.floor((F.least("p", F.lit(d1)) - d0) / drops))
     )
-    by_customer = Window.partitionBy("customer_id").orderBy("p")
+    by_customer = Window.partitionBy("customer_id").orderBy("block", "p")
     running = by_customer.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("customer_id", "block").orderBy("p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy("customer_id", "block").orderBy(F.desc("p")).rowsBetween(Window.unboundedPreceding, -1)
     states = points.select(
         "customer_id",
         "p",
         F.lead("p").over(by_customer).alias("next_p"),
-        *[F.coalesce(F.sum(m).over(running), F.lit(0)).alias(m) for m in _DAILY_MEASURES],
+        *[F.coalesce(F.sum(m).over(running), F.lit(0)).alias(m) for m in _DAILY_COUNTS],
+        (F.coalesce(F.sum("n_in").over(so_far), F.lit(0.0)) + F.coalesce(F.sum("n_out").over(later), F.lit(0.0))).alias("n_sum"),
         F.max("electronic").over(running).alias("e_statement_flag"),
         F.last("record", ignorenulls=True).over(running).alias("record"),
     ).where(F.col("record").isNotNull())
-    until = F.least(F.coalesce(F.col("next_p") - 1, d1), d1)
+    until = F.least(F.coalesce(F.col("next_p") - 1, F.lit(d1)), F.lit(d1))
     days = F.sequence(F.date_from_unix_date("p"), F.date_from_unix_date(until))
     spread = states.where(F.col("p") <= until).select(
         F.explode(days).alias("day"), "customer_id", "record", "e_statement_flag", *_DAILY_MEASURES
@@ -317,7 +322,7 @@ def build_feature_history(raw: RawDrops, run_dates: Sequence[str], drops: int =
         .when((F.col("n_nan") > 0) | ((F.col("n_pos_inf") > 0) & (F.col("n_neg_inf") > 0)), F.lit(float("nan")))
         .when(F.col("n_pos_inf") > 0, F.lit(float("inf")))
         .when(F.col("n_neg_inf") > 0, F.lit(float("-inf")))
-        .otherwise(F.coalesce(F.col("n_sum"), F.lit(0.0)) / F.col("n_count"))
+        .otherwise(F.col("n_sum") / F.col("n_count"))
     )
     return spread.select(
         "customer_id",

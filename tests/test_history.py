@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from digiscore.config import FEATURE_COLUMNS
+from digiscore.config import FEATURE_COLUMNS, date_range, shift_date
 from digiscore.operators.features import build_feature_history, build_features
 from digiscore.sources.raw import RawDrops
 from helpers import normalise
@@ -61,3 +61,30 @@ def test_nan_and_infinity_leave_with_their_drop(spark, scratch_dir):
         assert one["trades_total_90d"] == many["trades_total_90d"], d
     assert hist["2025-04-02"]["avg_notional_90d"] == float("-inf")  # NaN and +inf have left the window
     assert hist["2025-04-20"]["avg_notional_90d"] == 200.0
+
+
+def test_a_huge_amount_leaves_no_trace_after_its_window(spark, scratch_dir):
+    from digiscore.config import RAW_COLUMNS
+
+    # Made-up drops: one huge notional among small ones, over several 90-day blocks.
+    _write(spark, scratch_dir, "customers", (*RAW_COLUMNS["customers"], "ingest_date"),
+           [("C1", "1", "2024-01-01", "B001", "1", "2025-01-01")])
+    amounts = {"2025-01-01": "7", "2025-01-20": "1e17", "2025-04-10": "100", "2025-06-29": "50", "2025-07-15": "3", "2025-10-01": "9"}
+    trades = [("C1", f"{d}T10:00:00Z", f"O{i}", "ETF", n, "app", d) for i, (d, n) in enumerate(amounts.items())]
+    _write(spark, scratch_dir, "trades", (*RAW_COLUMNS["trades"], "ingest_date"), trades)
+    for name in ("statements", "channel_events", "tickets", "marketing"):
+        _write(spark, scratch_dir, name, (*RAW_COLUMNS[name], "ingest_date"), [])
+    raw = RawDrops(spark, scratch_dir)
+    for first in ("2025-01-01", "2025-03-05"):
+        days = date_range(first, "2025-10-10")
+        got = {r["dt"]: r["avg_notional_90d"] for r in build_feature_history(raw, days).collect()}
+        assert got["2025-04-20"] == 100.0
+        for d in days:
+            held = [float(n) for t, n in amounts.items() if shift_date(d, -89) <= t <= d]
+            assert got[d] == (sum(held) / len(held) if held else None), (first, d)
+
+
+def test_history_reads_each_table_once(spark, odd_dir):
+    plan = build_feature_history(RawDrops(spark, odd_dir), ["2025-09-27", "2025-09-28"])._jdf.queryExecution().executedPlan().toString()
+    for name in ("trades", "channel_events", "tickets", "marketing", "statements", "customers"):
+        assert plan.count(f"{name}.parquet") == 1, name
