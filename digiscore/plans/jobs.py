@@ -80,6 +80,18 @@ class DailyJob:
             out = out.unionByName(p)
         return out
 
+    def curate_missing(self, day: str) -> None:
+        """Curate the drops up to ``day`` of which any table was never curated.
+
+        Features read 90 drops and training reads 90 feature dates, so a date
+        needs more than its own drop.
+        """
+        first = min(d for t in RAW_TABLES if (d := self.raw.table(t).agg(F.min("ingest_date")).first()[0]))
+        done = set.intersection(*(set(self.warehouse.curated(t).dates()) for t in RAW_TABLES))
+        missing = [d for d in _dates(first, day) if d not in done]
+        if missing:
+            self.curate(missing)
+
     def curated(self) -> CuratedDrops:
         return CuratedDrops(self.warehouse)
 
@@ -112,13 +124,13 @@ class DailyJob:
         table.write(scores, day)
         return table.read_day(day)
 
-    def score_history(self, days: Sequence[str]) -> DataFrame:
+    def score_history(self, days: Sequence[str], source=None) -> DataFrame:
         """cdi_daily for many dates; dates with a complete partition are not redone."""
         table = self.warehouse.cdi_daily
         days = sorted(set(days))
         todo = [d for d in days if not table.is_complete(d)]
         if todo:
-            feats = self.build_feature_history(todo)
+            feats = self.build_feature_history(todo, source)
             scores = with_score(feats, self.settings.weights).select("customer_id", "asof_date", "cdi", "dt")
             table.write_many(scores, todo)
         return table.read(days)
@@ -199,18 +211,10 @@ class DailyJob:
 
     # ---- whole day ------------------------------------------------------
     def run_day(self, day: str) -> DataFrame:
-        """Curate, build features, score, train, assign and measure one date, each stage reading the last.
-
-        Drops up to ``day`` of which any table was never curated are curated first,
-        since the features read 90 drops and training reads 90 feature dates.
-        """
+        """Curate, build features, score, train, assign and measure one date, each stage reading the last."""
         self.curate_day(day)
+        self.curate_missing(day)
         curated = self.curated()
-        first = min(d for t in RAW_TABLES if (d := self.raw.table(t).agg(F.min("ingest_date")).first()[0]))
-        done = set.intersection(*(set(self.warehouse.curated(t).dates()) for t in RAW_TABLES))
-        missing = [d for d in _dates(first, day) if d not in done]
-        if missing:
-            self.curate(missing)
         self.build_features(day, source=curated)
         self.score(day)
         self.train(day, source=curated)
