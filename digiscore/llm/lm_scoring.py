@@ -1,9 +1,15 @@
 """Cross-entropy difference: how much better a target model predicts a text than a background model.
 
-Both are bigram models, counted in the same pass over the whole corpus: one over
-the target documents, one over all. They share one closed vocabulary, the
-corpus's most frequent words and classes of word ends for the rest, and the same
-smoothing, so the difference of their losses is due to the texts alone.
+Both are bigram models over every word of the corpus: one counted over the
+target documents, one over all. A document is left out of both while it is
+scored, so neither has seen it.
+
+1. Documents are packed into blocks, each with its own word list.
+2. A block asks once for each distinct word and word pair that it has, with its
+   own counts. Askings are dealt out by hash, so the table of counts is spread
+   over tasks whose number grows with the corpus, and a frequent word costs a
+   task no more than one entry for each block.
+3. The totals come back to the block, where all its documents are scored.
 """
 
 from __future__ import annotations
@@ -12,89 +18,137 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digiscore.llm.common import mark_ids, table, words_of
-from digiscore.llm.quality_rules import trusted_ids, words
+from digiscore.llm.common import mark_ids, staged, table, word_hashes, words_of
+from digiscore.llm.ngram_join import scramble
+from digiscore.llm.quality_rules import trusted_ids
 
-#: Words with an id of their own, and classes of the other words. Id 0 is a text's border.
-WORDS, CLASSES = 1_023, 512
-SIZE = 1 + WORDS + CLASSES
-#: Other words whose class a worker remembers.
-REMEMBERED = 300_000
+#: Tokens at which a block is closed, and tokens of the corpus for each task that adds up counts.
+BLOCK_TOKENS, PART_TOKENS = 500_000, 1_000_000
+#: How many words after a word the model of single words counts for.
+PRIOR = 500.0
 
+ONE = np.uint64(1)
+BLOCKS = "block long, n_tokens long, n_target long, ids array<long>, sizes binary, is_target binary, words binary, codes binary"
+SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
-class Vocabulary(dict):
-    """Word to id; a word without an id of its own gets the class of its last three bytes."""
 
-    def __init__(self, frequent: list[str]):
-        super().__init__((w.encode(), 1 + i) for i, w in enumerate(frequent))
-        self.frequent = frequent
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for; 0 is a text's border."""
 
-    def __reduce__(self):
-        return Vocabulary, (self.frequent,)
+    def __init__(self):
+        super().__init__({b"": 0})
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.update((w.encode(), 1 + i) for i, w in enumerate(self.frequent))
-        i = self[word] = 1 + WORDS + xxhash.xxh3_64_intdigest(word[-3:]) % CLASSES
+        i = self[word] = len(self)
         return i
 
-    def pairs(self, text: str | None) -> np.ndarray:
-        """A number for each pair of neighbours in the text, its borders included."""
-        w = words_of(text)
-        ids = np.zeros(len(w) + 2, np.int64)
-        ids[1:-1] = np.fromiter(map(self.__getitem__, w), np.int64, len(w))
-        return ids[:-1] * SIZE + ids[1:]
 
+def packed(x: np.ndarray) -> bytes:
+    """Integers as bytes: how many bytes the widest takes, then all lowest bytes, all second ones and so on."""
+    x = x.astype("<i8")
+    width = 8 if len(x) and x.min() < 0 else max(1, -(-int(x.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + x.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
-def frequent_words(docs: DataFrame) -> list[str]:
-    """The most frequent words of all texts, ties in alphabetical order."""
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    counts = docs.select(F.explode(words(lower)).alias("word")).groupBy("word").count()
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(WORDS).collect()]
 
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    x = np.zeros((planes.shape[1], 8), np.uint8)
+    x[:, : data[0]] = planes.T
+    return x.view("<i8").ravel()
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss of each pair (first, second): a bigram model that backs off to single words.
 
-    The weight of single words after a word grows with how many different words
-    have followed it (Witten and Bell).
+def blocks(docs: DataFrame) -> DataFrame:
+    """Documents (doc_id, text, is_target) in blocks: their word numbers in a row, each text followed by a border."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, ids, marks, codes, held, made = Numbers(), [], [], [], 0, 0
+
+        def block() -> pa.RecordBatch:
+            sizes, is_target = np.array([len(c) for c in codes]), np.array(marks, bool)
+            values = [
+                TaskContext.get().partitionId() << 32 | made, held, int(sizes[is_target].sum()), ids, packed(sizes),
+                is_target.tobytes(), word_hashes(list(number)).tobytes(), packed(np.concatenate(codes)),
+            ]
+            types = [pa.int64()] * 3 + [pa.list_(pa.int64())] + [pa.binary()] * 4
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=[c.split()[0] for c in BLOCKS.split(", ")])
+
+        for batch in batches:
+            for doc_id, text, mark in zip(*batch.columns):
+                w = words_of(text.as_py())
+                if w:
+                    w.append(b"")
+                ids.append(doc_id.as_py()), marks.append(mark.as_py())
+                codes.append(np.fromiter(map(number.__getitem__, w), np.int32, len(w)))
+                held += len(w)
+                if held >= BLOCK_TOKENS:
+                    yield block()
+                    number, ids, marks, codes, held, made = Numbers(), [], [], [], 0, made + 1
+        if ids:
+            yield block()
+
+    return docs.select("doc_id", "text", "is_target").mapInArrow(rows, BLOCKS)
+
+
+def grams(words: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of a block's distinct words and then pairs; each token's pair and the word before it as places in them.
+
+    Keys of words are odd, those of pairs even.
     """
-    after, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-    single = (counts.sum(axis=0) + 1) / (counts.sum() + SIZE)
-    return -np.log((counts + np.maximum(kinds, 1) * single) / (after + np.maximum(kinds, 1))).astype(np.float32)
+    before = np.concatenate([codes[:0], [0], codes[:-1]])[: len(codes)]
+    pairs, pair = np.unique(before * len(words) + codes, return_inverse=True)
+    first, second = np.divmod(pairs, len(words))
+    return np.concatenate([words | ONE, scramble(scramble(words[first]) + words[second]) & ~ONE]), len(words) + pair, before
 
 
-def count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Pair counts over the documents marked ``is_target`` and over all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def ask(given: DataFrame, parts: int) -> DataFrame:
+    """(part, block, keys, target, all): each block's own counts, by the part that adds them up."""
+    bounds = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, SIZE * SIZE), np.int64)
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row, texts in enumerate((frame["text"][frame["is_target"]], frame["text"])):
-                for at in range(0, len(texts), 1_000):
-                    pairs = [p for t in texts.iloc[at : at + 1_000] if len(p := shared.value.pairs(t)) > 1]
-                    if pairs:
-                        total[row] += np.bincount(np.concatenate(pairs), minlength=SIZE * SIZE)
-        total = total.reshape(2, SIZE, SIZE)
-        for first in np.flatnonzero(total[1].any(axis=1)):
-            yield pd.DataFrame({"first": [first], "target": [total[0, first].tobytes()], "all": [total[1, first].tobytes()]})
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        sums = {c: [sum(np.frombuffer(b, np.int64) for b in rows[c]).tobytes()] for c in ("target", "all")}
-        return pd.DataFrame({"first": rows["first"].iloc[:1], **sums})
-
-    schema = "first long, target binary, all binary"
-    rows = docs.select("text", "is_target").mapInPandas(count, schema).groupBy("first").applyInPandas(add, schema)
-    both = np.zeros((2, SIZE, SIZE), np.int64)
-    for r in rows.toLocalIterator():  # at most SIZE rows
-        both[0, r["first"]], both[1, r["first"]] = np.frombuffer(r["target"], np.int64), np.frombuffer(r["all"], np.int64)
-    return both[0], both[1]
+            for block, sizes, marks, words, codes in frame.itertuples(index=False):
+                codes = unpacked(codes)
+                keys, pair, _ = grams(np.frombuffer(words, np.uint64), codes)
+                chosen = np.repeat(np.frombuffer(marks, bool), unpacked(sizes))
+                every, target = (np.bincount(np.concatenate([codes[c], pair[c]]), minlength=len(keys)) for c in (slice(None), chosen))
+                order = np.argsort(keys)
+                keys, every, target = keys[order], every[order], target[order]
+                cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
+                slices = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+                yield pd.DataFrame({
+                    "part": range(parts), "block": block, "keys": [packed(keys[s]) for s in slices],
+                    "target": [packed(target[s]) for s in slices], "all": [packed(every[s]) for s in slices],
+                })
+
+    columns = given.select("block", "sizes", "is_target", "words", "codes")
+    return columns.mapInPandas(rows, "part long, block long, keys binary, target binary, all binary")
+
+
+def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """The totals of all keys that blocks asked one part for, in each block's order.
+
+    The first row also has the part's number of different words, of all and of target documents.
+    """
+    keys = [unpacked(k) for k in rows["keys"]]
+    kinds, at = np.unique(np.concatenate(keys), return_inverse=True)
+    out = {"part": rows["part"], "block": rows["block"]}
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    for name in ("target", "all"):
+        total = np.bincount(at, np.concatenate([unpacked(x) for x in rows[name]]), len(kinds)).astype(np.int64)
+        out[name] = [packed(x) for x in np.split(total[at], cuts)]
+        out[f"{name}_words"] = [int(((kinds & 1 == 1) & (total > 0)).sum())] + [0] * (len(rows) - 1)
+    return pd.DataFrame(out)
+
+
+def own_counts(doc: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
+    """For each token how often its document has what stands at ``place``."""
+    _, at, n = np.unique(doc * size + place, return_inverse=True, return_counts=True)
+    return n[at]
 
 
 def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -103,30 +157,47 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     ``targets`` lists the doc_id of the target documents. Losses are means per
     token, the end of the text included; ``score`` is target minus background, so
     the lower it is the more the text is like the target. A text without words
-    has 0 tokens and null losses and score. Without target documents every
-    word is equally likely to the target model.
+    has 0 tokens and null losses and score. Pairs back off to single words, and
+    the target's single words to those of all documents, so a word that no
+    other document has counts alike for every text. Without target documents
+    nothing can be told apart and every score is 0.
     """
-    texts = docs.select("doc_id", "text")
-    vocabulary = Vocabulary(frequent_words(texts))
-    target, background = count_pairs(mark_ids(texts, targets, "doc_id", "is_target"), vocabulary)
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, losses(target).ravel(), losses(background).ravel()))
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, target, background = model.value
-        for frame in frames:
-            found = []
-            for text in frame["text"]:
-                pairs = vocabulary.pairs(text)
-                if len(pairs) > 1:
-                    a, b = target[pairs], background[pairs]
-                    found.append((len(pairs), float(a.mean(dtype=float)), float(b.mean(dtype=float)), float((a - b).mean(dtype=float))))
-                else:
-                    found.append((0, None, None, None))
-            out = pd.DataFrame(found, columns=["n_tokens", "target_loss", "background_loss", "score"])
-            out.insert(0, "doc_id", frame["doc_id"].to_numpy())
-            yield out
-
-    return texts.mapInPandas(score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+    given = staged(blocks(mark_ids(docs.select("doc_id", "text"), targets, "doc_id", "is_target")), "blocks")
+    n_all, n_target = given.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_target"), F.lit(0))).first()
+    answers = ask(given, max(1, n_all // PART_TOKENS)).groupBy("part").applyInPandas(
+        add_up, "part long, block long, target binary, all binary, target_words long, all_words long"
+    )
+    answers = staged(answers, "counts")
+    k_all, k_target = answers.agg(F.coalesce(F.sum("all_words"), F.lit(0)), F.coalesce(F.sum("target_words"), F.lit(0))).first()
+
+    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+        row = {c: block[c][0].as_py() for c in ("sizes", "is_target", "words", "codes")}
+        codes, sizes, marks = unpacked(row["codes"]), unpacked(row["sizes"]), np.frombuffer(row["is_target"], bool)
+        keys, pair, before = grams(np.frombuffer(row["words"], np.uint64), codes)
+        order, counts = np.argsort(keys), counts.sort_by("part")
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        own = [own_counts(doc, place, len(keys)) for place in (codes, before, pair)]
+
+        def others(name: str, mine: np.ndarray | int) -> list[np.ndarray]:
+            """Counts of each token's word, the word before it and their pair in the other documents."""
+            total = np.empty(len(keys), np.int64)
+            total[order] = np.concatenate([unpacked(x.as_py()) for x in counts[name]])
+            return [total[place] - n * mine for place, n in zip((codes, before, pair), own)]
+
+        word, first, both = others("all", 1)
+        single = (word + 1) / (n_all - sizes[doc] + k_all)
+        background = -np.log((both + PRIOR * single) / (first + PRIOR))
+        target = background
+        if n_target:
+            word, first, both = others("target", marks[doc])
+            single = (word + k_target * single) / (n_target - sizes[doc] * marks[doc] + k_target)
+            target = -np.log((both + PRIOR * single) / (first + PRIOR))
+        empty = sizes == 0
+        means = [np.bincount(doc, x, len(sizes)) / np.maximum(sizes, 1) for x in (target, background, target - background)]
+        ids = block["ids"].combine_chunks().flatten()
+        return pa.table([ids, pa.array(sizes), *[pa.array(m, mask=empty) for m in means]], names=[c.split()[0] for c in SCORES.split(", ")])
+
+    return given.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:

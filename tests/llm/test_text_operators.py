@@ -154,6 +154,40 @@ def test_target_texts_score_lower(spark):
     assert [(r.n_tokens, r.score) for r in got[80:]] == [(0, None)] * 2
 
 
+def left_out_losses(texts, targets, i):
+    """Mean losses of text ``i`` under models of the other texts, counted word by word."""
+    split = [["", *t.lower().split(), ""] if t and t.split() else [] for t in texts]
+    every, target = ([w for j, w in enumerate(split) if j in chosen] for chosen in (range(len(texts)), targets))
+    sizes = [len({x for w in docs for x in w[1:]}) for docs in (every, target)]
+    losses, single = [], {}
+    for docs, kinds in zip((every, target), sizes):
+        docs = [w for w in docs if w is not split[i]]
+        words, pairs = Counter(x for w in docs for x in w[1:]), Counter(p for w in docs for p in zip(w, w[1:]))
+        single = {x: (words[x] + kinds * single.get(x, 1 / kinds)) / (words.total() + kinds) for x in split[i]}
+        prior = lm_scoring.PRIOR
+        losses.append(-np.mean([math.log((pairs[a, b] + prior * single[b]) / (words[a] + prior)) for a, b in zip(split[i], split[i][1:])]))
+    return losses[1], losses[0]
+
+
+def test_every_word_counts_in_scores(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_TOKENS", 3_000)  # several blocks, and tasks that add up
+    monkeypatch.setattr(lm_scoring, "PART_TOKENS", 2_000)
+    # Each text has a rare word of its topic; all rare words end alike and are outnumbered by others.
+    texts = [f"{prose(i, 60)} {' '.join(f'w{i}x{j}' for j in range(40))}{f' topic{i % 20}ending' * 9}" for i in range(120)]
+    texts += [None, "", "A b", texts[3]]
+    targets = {i for i in range(60) if i % 20 < 10}
+    many = docs(spark, texts).withColumn("doc_id", F.expr("if(doc_id = 119, null, doc_id)"))
+    rows = lm_scoring.cross_entropy_difference(many, many.where(F.col("doc_id").isin(*targets))).collect()
+    got = {119 if r.doc_id is None else r.doc_id: r for r in rows}
+    assert len(rows) == len(got) == len(texts)
+    for i in (0, 3, 15, 70, 77, 119, 122, 123):
+        assert (got[i].target_loss, got[i].background_loss) == pytest.approx(left_out_losses(texts, targets, i), rel=1e-9)
+    held_out = [(i % 20 < 10, got[i].score) for i in range(60, 120)]
+    assert max(s for own, s in held_out if own) < min(s for own, s in held_out if not own)
+    assert {r.score for r in lm_scoring.cross_entropy_difference(many, many.where("false")).collect()} == {0.0, None}
+    assert lm_scoring.cross_entropy_difference(many.where("false"), many).count() == 0
+
+
 def test_top_k_matches_all_scores(spark, monkeypatch):
     monkeypatch.setattr(top_k_search, "BLOCK", 16)
     rng = np.random.default_rng(8)
