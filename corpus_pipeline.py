@@ -36,9 +36,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample of the documents in which sources, languages and topics have their target weights."""
-    drawn = source_mixing.mix(docs).where("is_sampled").select("doc_id")
-    return docs.join(drawn.distinct(), "doc_id", "left_semi").select(docs.columns)
+    """As many tokens as before, with sources, languages and topics at their target weights.
+
+    Documents of rare kinds can come several times, those of frequent kinds can be left out.
+    """
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("mixed.copies").cast("int")))
+    return source_mixing.with_copies(docs).select(*docs.columns, copies.alias("copy")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Documents are summed into cells of source, language and topic. The cells' token
 weights are scaled to each column's targets in turn until all of them hold at
-once. A cell's weight over its tokens is how often its documents should appear;
-dividing by the highest such rate gives probabilities, so that the sample's
-expected tokens have the target shares. All work is done by Spark's own functions.
+once. A cell's share of the token budget over its tokens is how often each of its
+documents should appear: as many whole copies, and one more by chance for the
+fraction. So a rare cell repeats its own documents and leaves others as they are.
+All work is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from digiscore.llm.common import staged, table
+from digiscore.llm.common import BROADCAST_IDS, staged, table
 from digiscore.llm.quality_rules import words
 from digiscore.session import checkpoint_root
 
@@ -77,28 +78,46 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float] | float]) -> Data
     return weighted.drop("error", *[f"target_{c}" for c in targets])
 
 
-def mix(docs: DataFrame, targets: dict[str, dict[str, float] | float] = TARGETS, seed: int = 0) -> DataFrame:
-    """(doc_id, source, lang, topic, n_tokens, probability, is_sampled) for every row of ``docs``.
+def with_copies(docs: DataFrame, targets: dict[str, dict[str, float] | float] = TARGETS, seed: int = 0, budget: int | None = None) -> DataFrame:
+    """``docs`` with ``mixed``, a struct of topic, n_tokens, rate and copies.
 
-    Tokens are words. A null source or language is a value of its own. A text
-    without words has no tokens to weigh and is never sampled. The draw depends
-    on doc_id and ``seed`` alone, so a rerun draws the same documents.
+    ``budget`` is how many tokens the sample should have; without one it is as many
+    as ``docs`` has. ``rate`` is how often the document should appear and ``copies``
+    how often it does. Tokens are words. A null source or language is a value of
+    its own. A text without words has no tokens to weigh and no copies. The draw
+    depends on doc_id, text and ``seed`` alone, so a rerun draws the same documents.
     """
-    narrow = docs.select("doc_id", "source", "lang", topic(F.col("text")).alias("topic"), F.size(words(F.col("text"))).cast("long").alias("n_tokens"))
-    narrow = staged(narrow, "mixing")
-    cells = narrow.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens"))
-    rates = rake(cells, targets).withColumn("rate", F.col("weight") / F.col("tokens"))
-    rates = rates.withColumn("probability", F.col("rate") / F.max("rate").over(Window.partitionBy(F.lit(0))))
-    rates = staged(rates.select(*[F.col(c).alias(f"cell_{c}") for c in targets], "probability"), "rates")
+    measured = F.struct(topic(F.col("text")).alias("topic"), F.size(words(F.col("text"))).cast("long").alias("n_tokens"))
+    value = {"topic": F.col("mixed.topic")}
+    docs = docs.withColumn("mixed", measured)
+    cells = docs.groupBy(*[value.get(c, F.col(c)).alias(c) for c in targets]).agg(F.sum("mixed.n_tokens").alias("tokens"))
+    everything = Window.partitionBy(F.lit(0))
+    wanted = F.lit(budget) if budget is not None else F.sum("tokens").over(everything)
+    rates = rake(cells, targets).withColumn("rate", F.col("weight") / F.sum("weight").over(everything) * wanted / F.col("tokens"))
+    rates = staged(rates.select(*[F.col(c).alias(f"cell_{c}") for c in targets], F.col("rate").alias("cell_rate")), "rates")
+    listed = F.broadcast(rates) if rates.count() <= BROADCAST_IDS else rates
     same = F.lit(True)
     for c in targets:
-        same &= F.col(c).eqNullSafe(F.col(f"cell_{c}"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    probability = F.when(F.col("n_tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
-    mixed = narrow.join(rates, same, "left").withColumn("probability", probability)
-    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", (draw < F.col("probability")).alias("is_sampled"))
+        same &= value.get(c, F.col(c)).eqNullSafe(F.col(f"cell_{c}"))
+    rate = F.when(F.col("mixed.n_tokens") > 0, F.coalesce("cell_rate", F.lit(0.0))).otherwise(0.0)
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    mixed = F.struct("mixed.topic", "mixed.n_tokens", rate.alias("rate"), copies.alias("copies"))
+    return docs.join(listed, same, "left").withColumn("mixed", mixed).drop(*rates.columns)
+
+
+def mix(docs: DataFrame, targets: dict[str, dict[str, float] | float] = TARGETS, seed: int = 0, budget: int | None = None) -> DataFrame:
+    """(doc_id, source, lang, topic, n_tokens, probability, is_sampled, rate, copies) for every row of ``docs``.
+
+    ``probability`` is the chance of at least one copy, ``is_sampled`` whether there
+    is one. The rest is as in ``with_copies``.
+    """
+    return with_copies(docs, targets, seed, budget).select(
+        "doc_id", "source", "lang", "mixed.topic", "mixed.n_tokens", F.least("mixed.rate", F.lit(1.0)).alias("probability"),
+        (F.col("mixed.copies") > 0).alias("is_sampled"), "mixed.rate", "mixed.copies",
+    )
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's probability under the target weights, and whether it is drawn."""
+    """How often every document should appear under the target weights, and how often it is drawn."""
     return mix(table(spark, root, "documents"))

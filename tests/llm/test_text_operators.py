@@ -123,12 +123,22 @@ def test_mixing_meets_its_targets(spark):
     many = docs(spark, [*texts, None, ""], langs=("en", "de", None), sources=("a", "a", "a", "b"))
     targets = {"source": {"a": 0.5, "b": 0.5}, "lang": 0.5}
     got = source_mixing.mix(many, targets).toPandas().sort_values("doc_id")
-    expected = got["n_tokens"] * got["probability"]
+    expected = got["n_tokens"] * got["rate"]
+    assert expected.sum() == pytest.approx(got["n_tokens"].sum())
     assert expected[got["source"] == "a"].sum() / expected.sum() == pytest.approx(0.5, abs=0.002)
     assert got["probability"].between(0, 1).all() and len(got) == 402 and not got["is_sampled"].iloc[-2:].any()
+    assert ((got["copies"] - got["rate"]).abs() < 1).all() and (got["is_sampled"] == (got["copies"] > 0)).all()
     assert source_mixing.mix(many.where("false"), targets).count() == 0
 
 
+def test_a_rare_cell_leaves_others_as_they_are(spark):
+    many = docs(spark, [prose(i, 60) for i in range(400)], langs=("en", "de"), sources=("a", "b", "b"))
+    rare = spark.createDataFrame([(400, prose(400, 60), None, "new", None, "x", "y")], DOCS)
+    alone, joined = (source_mixing.mix(d).where("doc_id < 400").agg(F.sum(F.col("n_tokens") * F.col("copies"))).first()[0] for d in (many, many.union(rare)))
+    assert joined > 0.9 * alone > 0.8 * 400 * 60
+    assert source_mixing.mix(many, budget=6_000).agg(F.sum(F.col("n_tokens") * F.col("rate"))).first()[0] == pytest.approx(6_000)
+
+
 def test_languages_are_told_apart(spark):
     rng = np.random.default_rng(6)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ein", "rt"]}
@@ -244,9 +254,10 @@ def test_pipeline_stages_give_documents(spark, sf001):
 
     table = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        before = table.count()
+        given, before = table, table.count()
         table = stage(spark, table, sf001)
-        assert table.columns == ["doc_id", "text", "lang", "source", "n_chars"] and 0 < table.count() <= before, name
+        most = source_mixing.mix(given).agg(F.sum("copies")).first()[0] if name == "source mixing" else before
+        assert table.columns == ["doc_id", "text", "lang", "source", "n_chars"] and 0 < table.count() <= most, name
         assert stage(spark, table.where("false"), sf001).count() == 0
-    assert corpus_pipeline.pack_sequences(spark, table, sf001).select("doc_id").distinct().count() == table.count()
+    assert corpus_pipeline.pack_sequences(spark, table, sf001).where("start = 0").count() == table.count()
     assert json.loads(packing.tokenizer_text())["model"]
