@@ -53,8 +53,18 @@ def blocks(vectors: DataFrame, size: int) -> DataFrame:
     return vectors.mapInPandas(pack, "width int, ids binary, matrix binary")
 
 
+def best_ids(found: list[tuple[float, int]], k: int) -> list[tuple[float, int]]:
+    """The k highest (score, -id) of different ids; an id that is found several times has its best score."""
+    best: dict[int, float] = {}
+    for score, i in sorted(found, reverse=True):
+        if len(best) == k:
+            break
+        best.setdefault(i, score)
+    return [(score, i) for i, score in best.items()]
+
+
 def search_block(q: np.ndarray, own: int, ids: np.ndarray, x: np.ndarray, order: np.ndarray, best: list[tuple[float, int]], k: int) -> list[tuple[float, int]]:
-    """The k best (score, -id) of ``best`` and of one block, for the query ``q``.
+    """The k best (score, -id) of ``best`` and of one block, each id once, for the query ``q``.
 
     ``order`` holds, for each dimension, the rows of ``x`` by ascending component.
     Ties go to the smaller id, so a vector is skipped only if its score must be
@@ -76,7 +86,7 @@ def search_block(q: np.ndarray, own: int, ids: np.ndarray, x: np.ndarray, order:
         if len(best) == k:
             keep = score >= best[-1][0]
             new, score = new[keep], score[keep]
-        best = sorted(best + [(s, -i) for s, i in zip(score.tolist(), ids[new].tolist()) if i != own], reverse=True)[:k]
+        best = best_ids(best + [(s, -i) for s, i in zip(score.tolist(), ids[new].tolist()) if i != own], k)
         bound = x[order[up, n - end], up] @ q[up] + x[order[down, end - 1], down] @ q[down]
         if met.all() or (len(best) == k and bound < best[-1][0]):
             break
@@ -90,7 +100,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     Both tables have vec_id and v, an array of whole numbers as doubles; the
     result has query_id, rank (from 1), vec_id and score. Equal scores rank by
     smaller vec_id. A query with fewer candidates gets fewer rows. Only vectors
-    of the query's length are candidates. Scores are exact below 2^53.
+    of the query's length are candidates. Rows that repeat a vec_id are one match,
+    or one query, with the best of their scores. Scores are exact below 2^53.
     """
     candidates = staged(blocks(vectors, BLOCK), "vectors")
     parts = max(1, -(-candidates.count() // TASK_BLOCKS))
@@ -124,7 +135,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     found = left.groupBy("part", "share").cogroup(right.groupBy("part", "share")).applyInPandas(search, "query_id long, vec_id long, score long, at long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.select("query_id", "vec_id", "score").distinct()
+        found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

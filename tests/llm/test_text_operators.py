@@ -215,6 +215,13 @@ def test_top_k_matches_all_scores(spark, monkeypatch):
     assert {tuple(r) for r in got} == want
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(1, [9.0, 0.0])] * 7 + [(1, [8.0, 1.0])] + [(i, [9.0 - i, 1.0]) for i in range(2, 9)]
+    whole = top_k_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    got = top_k_search.top_k(whole.where("vec_id = 0"), whole, 5).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in got] == [(1, 1, 9 * 256**2), *((i, i, (9 - i) * 256**2) for i in range(2, 6))]
+
+
 @pytest.mark.parametrize("max_listed", [1_000, 0])
 def test_cascade_is_exact(spark, max_listed):
     keys = [f"key{i}" for i in range(3_000)]
