@@ -23,11 +23,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Of each component of similar documents the one with the smallest id.
 
     Groups follow the usual terms for near duplicates: five-word shingles and a
-    similarity of 0.8. Rows with the same doc_id count as one document.
+    similarity of 0.8. Every row is a document of its own, also where rows share
+    a doc_id or have none; a row without one is kept only if its whole component
+    has none.
     """
-    groups = ngram_join.similar_documents(docs, n=5, percent=80)
-    copies = staged(groups.where("component_id <> doc_id").select("doc_id"), "copies")
-    return mark_ids(docs, copies, "doc_id", "is_copy").where("not is_copy").select(docs.columns)
+    rows = staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    groups = ngram_join.similar_documents(rows.select(F.col("row_id").alias("doc_id"), "text"), n=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("row_id"), "component_id").join(rows.select("row_id", "doc_id"), "row_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_id")
+    copies = staged(rows.select("row_id").join(kept, "row_id", "left_anti"), "copies")
+    return mark_ids(rows, copies, "row_id", "is_copy").where("not is_copy").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -268,3 +268,15 @@ def test_pipeline_stages_give_documents(spark, sf001):
         assert stage(spark, table.where("false"), sf001).count() == 0
     assert corpus_pipeline.pack_sequences(spark, table, sf001).where("start = 0").count() == table.count()
     assert json.loads(packing.tokenizer_text())["model"]
+
+
+def test_pipeline_decides_for_each_row(spark, sf001):
+    import corpus_pipeline
+
+    t, u, v = (prose(i, 80) for i in (1, 2, 3))
+    rows = [(1, t), (3, t), (3, u), (5, u), (7, v), (7, v), (None, t), (None, prose(4, 80))]
+    table = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, sf001)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, prose(4, 80)), (1, t), (3, u), (7, v)])
+    mixed = corpus_pipeline.mix_sources(spark, table.where("doc_id is null"), sf001)
+    assert mixed.count() == 2
