@@ -45,7 +45,7 @@ LONG_WORD = 50
 BATCH_CHARS = 4_000_000
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-SHARDS = """part int, shard int, first_rule long, rules binary, rule_tokens binary, symbols binary,
+SHARDS = """part int, before long, first_rule long, rules binary, rule_tokens binary, symbols binary,
             doc_ids array<long>, doc_symbols array<long>, doc_tokens array<long>"""
 
 # White space as the tokenizer sees it. Texts are cut before each space; only within a run of
@@ -195,11 +195,11 @@ class Shard:
         return expand(own[low:high], self.first_rule, self.rules)[start - skipped : stop - skipped]
 
 
-def _shard(part: int, number: int, doc_ids: list, ids: list[np.ndarray]) -> dict:
+def _shard(part: int, before: int, doc_ids: list, ids: list[np.ndarray]) -> dict:
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     first_rule, rules, symbols, starts = replace_pairs(np.concatenate(ids), np.cumsum(sizes) - sizes)
     return {
-        "part": part, "shard": number, "first_rule": first_rule, "rules": rules.astype("<u4").tobytes(),
+        "part": part, "before": before, "first_rule": first_rule, "rules": rules.astype("<u4").tobytes(),
         "rule_tokens": rule_sizes(first_rule, rules).astype("<u4").tobytes(), "symbols": symbols.astype("<u4").tobytes(),
         "doc_ids": doc_ids, "doc_symbols": np.diff(starts, append=len(symbols)), "doc_tokens": sizes,
     }
@@ -224,18 +224,18 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str) -> None:
                 yield ids[low:high], texts[low:high]
 
     def shards(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, part, number = ByteTokens(shared.value), TaskContext.get().partitionId(), 0
+        tokens, part, before = ByteTokens(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, ids, held = [], [], 0
         for names, texts in pieces(frames):
             for name, own in zip(names, tokens.of(texts)):
                 if ids and held + len(own) >= SHARD_TOKENS:
-                    yield pd.DataFrame([_shard(part, number, doc_ids, ids)])
-                    number, doc_ids, ids, held = number + 1, [], [], 0
+                    yield pd.DataFrame([_shard(part, before, doc_ids, ids)])
+                    before, doc_ids, ids, held = before + held, [], [], 0
                 doc_ids.append(name)
                 ids.append(np.append(own, np.uint32(END)))
                 held += len(own) + 1
         if ids:
-            yield pd.DataFrame([_shard(part, number, doc_ids, ids)])
+            yield pd.DataFrame([_shard(part, before, doc_ids, ids)])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInPandas(shards, SHARDS).write.parquet(path)
@@ -246,9 +246,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, token_ids) of every document; start counts the ids of all documents before it."""
     files = spark.read.schema(SHARDS).parquet(path)
     size = F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, b: a + b)
-    before = F.coalesce(F.sum("size").over(Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # One row for each shard of two million ids.
-    places = files.select("part", "shard", size.alias("size")).select("part", "shard", before.alias("before"))
+    totals = files.groupBy("part").agg(F.max(F.col("before") + size).alias("total"))  # one row for each task that wrote
+    places = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("first"))
 
     def documents(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -256,11 +255,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = Shard(row).all_ids()
                 ends = np.cumsum(row.doc_tokens)
                 yield pd.DataFrame({
-                    "doc_id": pd.array(row.doc_ids, "Int64"), "start": row.before + ends - row.doc_tokens, "n_tokens": row.doc_tokens,
+                    "doc_id": pd.array(row.doc_ids, "Int64"), "start": row.first + row.before + ends - row.doc_tokens, "n_tokens": row.doc_tokens,
                     "token_ids": [ids[b - n : b].tobytes() for b, n in zip(ends, row.doc_tokens)],
                 })
 
-    return files.join(places, ["part", "shard"]).mapInPandas(documents, "doc_id long, start long, n_tokens long, token_ids binary")
+    return files.join(F.broadcast(places), "part").mapInPandas(documents, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
 def tokenizer_text(folder: str | None = None) -> str:

@@ -84,7 +84,7 @@ def test_whitened_vectors_match_a_plain_fit(spark, monkeypatch):
         y = own.sort_values("vec_id")
         assert np.abs(np.abs(y["whitened"]) - np.abs(want[:, c - 1])).max() < 1e-9
         assert y["deviation"].tolist() == ((300 * whole - whole.sum(0)) ** 2).sum(1).astype(int).tolist()
-        assert set(y["explained"]) == {pytest.approx(values[-c] / values.sum())}
+        assert y["explained"].tolist() == pytest.approx([values[-c] / values.sum()] * 300)
     assert got["identity_error"].max() < 1e-9
 
 
