@@ -9,71 +9,58 @@ of a document keeps its boundaries, so any document can be put together again.
 from __future__ import annotations
 
 import os
-import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
 from digiscore.llm.common import staged, table
+from digiscore.llm.word_tokens import WordTokens
 
 WINDOW = 2_048
 #: Id that ends every document.
 END = 1
-#: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+#: Words whose ids a task remembers (about 40 MB).
+REMEMBERED = 250_000
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-class WordIds(dict):
-    """Ids of each word, as bytes of unsigned 32-bit integers, made when first asked for.
+class LowerCaseTokens(WordTokens):
+    """Ids of texts under a tokenizer that splits at white space before anything else and ignores case.
 
-    The tokenizer splits at white space before anything else and ignores case,
-    so a text's ids are those of its words in a row. A full stop or comma behind
-    a letter is a token of its own.
+    Texts that may hold one of the tokenizer's control strings, which do have a
+    case, stay whole.
     """
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
-        self.tokenizer_json = tokenizer_json
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        super().__init__(tokenizer_json, REMEMBERED)
 
-    def __reduce__(self):
-        return WordIds, (self.tokenizer_json,)
+    def whole(self, texts: pa.Array) -> pa.Array:
+        return pc.match_substring(texts, "<|")
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            numbers = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(numbers)}I", *numbers)
-        self[word] = ids
-        return ids
+    def cut(self, texts: pa.Array) -> pa.Array:
+        return pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
 
-    def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().lower().replace(b"\n", b" ").split(b" ")))
+    def letters(self, word: str) -> bytes:
+        return super().letters(word.lower())
 
 
 def tokenise(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """(part, first, doc_id, n_tokens, ids): each document's ids and its place in its partition."""
-    end = np.array([END], "<u4").tobytes()
-    shared = docs.sparkSession.sparkContext.broadcast(WordIds(tokenizer_json))
+    end = np.array([END], "<u4")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, first = shared.value, TaskContext.get().partitionId(), 0  # a worker's tasks share the words it knows
+        words, part, first = LowerCaseTokens(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 piece = batch.slice(at, 500)
-                ids = [words.of(t) + end for t in piece.column(1).to_pylist()]
+                ids = [np.append(own, end).tobytes() for own in words.of([t or "" for t in piece.column(1).to_pylist()])]
                 sizes = np.array([len(i) // 4 for i in ids], np.int64)
                 starts = first + np.cumsum(sizes) - sizes
                 first += int(sizes.sum())

@@ -11,8 +11,6 @@ expanding only the symbols that cover it.
 from __future__ import annotations
 
 import os
-import re
-import struct
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -24,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
 from digiscore.llm.common import table
+from digiscore.llm.word_tokens import WordTokens, gather
 from digiscore.session import checkpoint_root
 
 #: Id that ends every document.
@@ -39,8 +37,6 @@ MIN_PLACES = 8
 ROUND_SHARE = 1 / 32
 #: Words whose ids a task remembers (about 70 MB).
 REMEMBERED = 500_000
-#: Longer ones are not remembered.
-LONG_WORD = 50
 #: Characters of text that are tokenised at a time.
 BATCH_CHARS = 4_000_000
 
@@ -52,61 +48,18 @@ SHARDS = """part int, before long, first_rule long, rules binary, rule_tokens bi
 # white space, which this pattern finds, would that change how a text splits into words.
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _LONG_GAP = rf"\x1f|{_WHITE}\x20({_WHITE}|\z)"
-# Bytes that the tokenizer's alphabet shows as themselves; the others follow from U+0100 on.
-_PLAIN_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_ALPHABET = {b: chr(256 + n) for n, b in enumerate(sorted(set(range(256)) - _PLAIN_BYTES))}
-# Letters are a piece of their own for the tokenizer where one of these signs or nothing follows.
-_WORD = re.compile(r"(\x20?)([A-Za-zÀ-ÖØ-öø-ɏ]+)(?=[!-&(-@{-~\n]|\Z)")
 
-
-class ByteTokens(dict):
-    """Ids of texts under a byte-level tokenizer, as bytes for each word, made when first asked for."""
+class ByteTokens(WordTokens):
+    """Ids of texts under a byte-level tokenizer, whose words begin with the space before them."""
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model = self.tokenizer.model
-
-    def __missing__(self, word: str) -> bytes:
-        found = _WORD.match(word)
-        if found and found.end() < len(word):
-            ids = self[found.group()] + self[word[found.end() :]]
-        elif found:  # the steps before the model would leave it as it is
-            letters = found[2] if found[2].isascii() else found[2].encode().decode("latin-1").translate(_ALPHABET)
-            numbers = [t.id for t in self.model.tokenize(_ALPHABET[0x20] + letters if found[1] else letters)]
-            ids = struct.pack(f"<{len(numbers)}I", *numbers)
-        else:
-            numbers = self.tokenizer.encode(word, add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(numbers)}I", *numbers)
-        if len(word) < LONG_WORD:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def of(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as ``encode`` of the whole text gives them."""
-        whole = pa.array(texts, pa.large_string())
-        gaps = pc.match_substring_regex(whole, _LONG_GAP).to_pylist()
-        if any(gaps):
-            whole = pa.array(["" if gap else t for t, gap in zip(texts, gaps)], pa.large_string())
-        cut = pc.split_pattern(pc.replace_substring(whole, " ", "\x1f "), "\x1f")
-        words = cut.flatten().dictionary_encode()  # a batch looks up each of its words once
-        found = list(map(self.__getitem__, words.dictionary.to_pylist()))
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids, ends = gather(np.frombuffer(b"".join(found), "<u4"), sizes, words.indices.to_numpy(zero_copy_only=False))
-        bounds = np.concatenate([[0], ends])[cut.offsets.to_numpy()]
-        out = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
-        for at in np.flatnonzero(gaps):
-            out[at] = np.array(self.tokenizer.encode(texts[at], add_special_tokens=False).ids, np.uint32)
-        return out
-
-
-def gather(values: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``values`` is cut into stretches of the given sizes; the stretches ``places`` in a row, and where each ends."""
-    first, taken = np.cumsum(sizes) - sizes, sizes[places]
-    ends = np.cumsum(taken)
-    return values[np.repeat(first[places] - (ends - taken), taken) + np.arange(taken.sum())], ends
+        super().__init__(tokenizer_json, REMEMBERED)
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, _LONG_GAP)
+
+    def cut(self, texts: pa.Array) -> pa.Array:
+        return pc.split_pattern(pc.replace_substring(texts, " ", "\x1f "), "\x1f")
 
 
 def replace_pairs(symbols: np.ndarray, starts: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:

@@ -7,7 +7,9 @@ import zlib
 import numpy as np
 import pytest
 
-from digiscore.llm import token_files
+from tokenizers import Tokenizer
+
+from digiscore.llm import packing, token_files
 
 TEXTS = [
     None, "", " ", "  ", "a  b", "a   b ", "a \n b", "a\n \nb", " x ", "it's, o'k don't.", "a  b  c", "foo<|endoftext|> bar",
@@ -20,9 +22,10 @@ def definition():
     return token_files.tokenizer_text()
 
 
-def test_word_by_word_ids_are_those_of_whole_texts(definition):
-    tokens = token_files.ByteTokens(definition)
-    texts = [t or "" for t in TEXTS]
+@pytest.mark.parametrize(("tokens", "text"), [(token_files.ByteTokens, token_files.tokenizer_text), (packing.LowerCaseTokens, packing.tokenizer_text)])
+def test_word_by_word_ids_are_those_of_whole_texts(tokens, text):
+    tokens = tokens(text())
+    texts = [t or "" for t in [*TEXTS, "Foo<|ENDOFTEXT|>", "Été. A.B, x.", "it's\u00a0A\tB"]]
     assert [i.tolist() for i in tokens.of(texts)] == [e.ids for e in tokens.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
@@ -36,7 +39,7 @@ def test_files_give_back_every_document(spark, scratch_dir, definition, monkeypa
     assert got["start"].tolist() == [0, *got["n_tokens"].cumsum()[:-1]]
     ids = [None if i != i else int(i) for i in got["doc_id"].astype(float)]
     assert ids == [None, *sorted(i for i, _, _ in rows if i is not None)]
-    tokenizer = token_files.Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_str(definition)
     want = [(i is not None, i or 0, [*tokenizer.encode(t or "", add_special_tokens=False).ids, token_files.END]) for i, t, _ in rows]
     read = [(i is not None, i or 0, np.frombuffer(b, "<u4").tolist()) for i, b in zip(ids, got["token_ids"])]
     assert sorted(read) == sorted(want)
@@ -52,7 +55,7 @@ def test_grammar_is_shorter_and_open_at_any_place(spark, scratch_dir, definition
     shard = token_files.Shard(spark.read.parquet(f"{scratch_dir}/files").toPandas().iloc[0])
     every = shard.all_ids()
     assert len(shard.symbols) + 2 * len(shard.rules) < 0.6 * len(every)
-    ids = np.array([*token_files.Tokenizer.from_str(definition).encode(texts[9], add_special_tokens=False).ids, 0])
+    ids = np.array([*Tokenizer.from_str(definition).encode(texts[9], add_special_tokens=False).ids, 0])
     for start, stop in [(0, None), (0, 0), (17, 18), (100, 230), (len(ids) - 1, len(ids))]:
         assert shard.document(9, start, stop).tolist() == ids[start:stop].tolist()
 
