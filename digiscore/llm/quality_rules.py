@@ -2,8 +2,10 @@
 
 Two multinomials over the same hashed word unigrams and bigrams are counted:
 one over trusted documents, one over the whole raw corpus. A document's score
-is the mean log ratio of its n-grams, so long and short texts compare. All
-work is done by Spark's own functions; the model is one number per bucket.
+is the mean log ratio of its n-grams, so long and short texts compare. The limit
+below which it is rejected is set at every fit, on labelled documents that the
+counts leave out. All work is done by Spark's own functions; the model is one
+number per bucket.
 """
 
 from __future__ import annotations
@@ -19,10 +21,14 @@ from digiscore.llm.common import mark_ids, table
 
 #: Buckets of the hashed n-grams: the model's size, whatever the corpus.
 BUCKETS = 10_000
-#: Documents whose mean log ratio lies below this are rejected.
-MIN_LOG_RATIO = -0.035
-#: Count added to each bucket of both models.
-SMOOTHING = 1.0
+#: The trusted counts start from this many n-grams dealt as in the whole corpus, so that
+#: an n-gram missing from few trusted texts says little.
+PRIOR = 10_000.0
+#: The limit's place between the mean scores of good documents (0) and bad ones (1): a good
+#: document lost costs more than a bad one kept.
+LIMIT_PLACE = 2 / 3
+#: Most labelled documents that the limit is set on.
+LIMIT_DOCUMENTS = 20_000
 
 SPACE = " \t\n\u000b\f\r"
 
@@ -82,16 +88,32 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
         .agg(F.count("*").alias("raw"), F.count_if("is_trusted").alias("target"))
         .collect()  # at most BUCKETS rows
     )
-    raw, target = [0] * BUCKETS, [0] * BUCKETS
-    for r in counts:
-        raw[r.bucket], target[r.bucket] = r.raw, r.target
-    if not sum(target):
-        return [0.0] * BUCKETS
-    shift = math.log((sum(raw) + SMOOTHING * BUCKETS) / (sum(target) + SMOOTHING * BUCKETS))
-    return [round(math.log((t + SMOOTHING) / (r + SMOOTHING)) + shift, 6) for t, r in zip(target, raw)]
+    ratios, raw, target = [0.0] * BUCKETS, sum(r.raw for r in counts), sum(r.target for r in counts)
+    if target:
+        for r in counts:
+            ratios[r.bucket] = round(math.log((r.target / r.raw * raw + PRIOR) / (target + PRIOR)), 6)
+    return ratios
 
 
-def judge(text: Column, log_ratios: list[float], min_log_ratio: float = MIN_LOG_RATIO) -> Column:
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[float], float]:
+    """(log ratios, limit) from documents (doc_id, text) and labels (doc_id, quality 0 or 1, toxic 0 or 1).
+
+    Half of the trusted documents, those labelled good and not toxic, are
+    counted. The limit lies between the mean score of the other half and that
+    of the documents labelled bad; texts that fail the fixed rules don't
+    count for it. Without documents of both kinds there is no limit.
+    """
+    is_good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    is_counted = is_good & (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
+    ratios = fit_log_ratios(docs, labels.where(is_counted).select("doc_id"))
+    left_out = labels.where(F.col("doc_id").isNotNull() & ((is_good & ~is_counted) | (F.col("quality") == 0)))
+    chosen = left_out.select("doc_id", is_good.alias("is_good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LIMIT_DOCUMENTS)
+    scores = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("is_good", judge(F.col("text"), ratios).alias("v"))
+    means = {r.is_good: r.score for r in scores.where("not v.base_failed").groupBy("is_good").agg(F.avg("v.log_ratio").alias("score")).collect()}
+    return ratios, (1 - LIMIT_PLACE) * means[True] + LIMIT_PLACE * means[False] if len(means) == 2 else -math.inf
+
+
+def judge(text: Column, log_ratios: list[float], limit: float = -math.inf) -> Column:
     """A struct of the rules' counts, the score and the verdict on a text.
 
     A null, empty or blank text has no words, fails the fixed rules and scores 0.
@@ -104,7 +126,7 @@ def judge(text: Column, log_ratios: list[float], min_log_ratio: float = MIN_LOG_
         return F.struct(
             *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
             failed.alias("base_failed"),
-            (~failed & (m.log_ratio >= min_log_ratio)).alias("kept"),
+            (~failed & (m.log_ratio >= limit)).alias("kept"),
             m.log_ratio.alias("log_ratio"),
         )
 
@@ -128,7 +150,7 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """The verdict on every document, with the model fitted on the documents labelled good."""
+    """The verdict on every document, with the model fitted on the labelled ones."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    ratios = fit_log_ratios(docs, trusted_ids(table(spark, root, "labels")))
-    return docs.select("doc_id", judge(F.col("text"), ratios).alias("v")).select("doc_id", "v.*")
+    model = fit(docs, table(spark, root, "labels"))
+    return docs.select("doc_id", judge(F.col("text"), *model).alias("v")).select("doc_id", "v.*")

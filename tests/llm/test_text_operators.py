@@ -46,6 +46,28 @@ def test_quality_counts_match_a_plain_count(spark):
     assert quality_rules.fit_log_ratios(docs(spark, []), docs(spark, [])) == [0.0] * quality_rules.BUCKETS
 
 
+def test_quality_verdicts_do_not_depend_on_the_size_of_the_corpus(spark):
+    good, bad = ("red", "blue", "tree", "house", "river", "cloud"), ("buy", "now", "click", "free", "win", "cash")
+    texts = [prose(i, 80, bad if i % 5 == 0 else good) for i in range(2_000)]
+    few, many = docs(spark, texts[:200]), docs(spark, texts)
+    labels = many.where("doc_id % 3 = 0").selectExpr("doc_id", "int(doc_id % 5 <> 0) as quality", "0 as toxic", "text")
+    kept = []
+    for corpus in (few, many):
+        model = quality_rules.fit(corpus, labels)
+        kept.append([r.kept for r in few.orderBy("doc_id").select(quality_rules.judge(F.col("text"), *model)["kept"].alias("kept")).collect()])
+    assert sum(a != b for a, b in zip(*kept)) < 4 and kept[1] == [i % 5 > 0 for i in range(200)]
+    assert quality_rules.fit(few, labels.where("quality = 1"))[1] == -math.inf == quality_rules.fit(few.where("false"), labels)[1]
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_labelled_documents_left_out_of_the_fit_are_told_apart(spark, sf001, size):
+    root = f"{sf001}/../{size}"
+    verdicts = quality_rules.quality_verdicts(spark, root).where("not base_failed")
+    labels = spark.read.parquet(f"{root}/labels.parquet").where("coalesce(toxic, 0) = 0 and pmod(xxhash64(doc_id), 2) = 1")
+    shares = {r.quality: r.kept for r in verdicts.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert shares[1] > 0.98 and shares.get(0, 0) < 0.6
+
+
 def jaccard_components(texts, n, percent):
     sets = {}
     for i, t in enumerate(texts):
