@@ -15,8 +15,8 @@ from digiscore.llm.common import mark_ids, staged, table
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    ratios = quality_rules.fit_log_ratios(docs, quality_rules.trusted_ids(table(spark, sf_dir, "labels")))
-    return docs.where(quality_rules.judge(F.col("text"), ratios)["kept"])
+    model = quality_rules.fit(docs, table(spark, sf_dir, "labels"))
+    return docs.where(quality_rules.judge(F.col("text"), *model)["kept"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
