@@ -89,6 +89,28 @@ def covariance(std_inputs: DataFrame) -> np.ndarray:
     return cov
 
 
+def point_moments(points: DataFrame) -> tuple[Moments, np.ndarray]:
+    """Moments of the inputs and covariance of the standardised inputs over points that count ``n`` times each."""
+    total = F.sum("n").alias("rows")
+    infinite = [F.count_if(F.abs(F.col(c)) == float("inf")).alias(f"i_{c}") for c in MODEL_INPUTS]
+    r = points.agg(total, *[(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(f"m_{c}") for c in MODEL_INPUTS], *infinite).first()
+    bad = [c for c in MODEL_INPUTS if r[f"i_{c}"]]
+    if bad:
+        raise ModelInputError(f"infinite model inputs in {bad}")
+    if not r["rows"]:
+        raise ModelInputError("no training rows")
+    means = [r[f"m_{c}"] for c in MODEL_INPUTS]
+    centred = [F.col(c) - F.lit(m) for c, m in zip(MODEL_INPUTS, means)]
+    pairs = [(i, j) for i in range(len(means)) for j in range(i, len(means))]
+    products = points.agg(*[F.sum(centred[i] * centred[j] * F.col("n")) / F.sum("n") for i, j in pairs]).first()
+    cov = np.zeros((len(means), len(means)))
+    for (i, j), value in zip(pairs, products):
+        cov[i, j] = cov[j, i] = value
+    m = Moments(tuple(means), tuple(np.sqrt(np.diag(cov)).tolist()), int(r["rows"]))
+    scales = np.array([m.scale(i) for i in range(len(means))])
+    return m, cov / np.outer(scales, scales)
+
+
 @dataclass(frozen=True)
 class Components:
     loadings: np.ndarray  # components x inputs, unit rows
@@ -145,15 +167,15 @@ def pc_names(k: int) -> list[str]:
     return [f"pc_{j + 1}" for j in range(k)]
 
 
-def fit_kmeans(points: DataFrame, k: int, cfg: ModelConfig) -> KMeansModel:
-    """MLlib K-Means on the pc_* columns (k-means|| start, seeded).
+def fit_kmeans(points: DataFrame, k: int, cfg: ModelConfig, weight: str | None = None) -> KMeansModel:
+    """MLlib K-Means on the pc_* columns (k-means|| start, seeded); ``weight`` counts repeated points.
 
     Identical points are merged into one weighted point first: the weighted
     objective is the same sum of squared distances, and daily feature history
     repeats most points (an unchanged customer gives the same point every day).
     """
     cols = pc_names(cfg.components)
-    weighted = points.groupBy(*cols).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    weighted = points.groupBy(*cols).agg(F.sum(F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"))
     vec = VectorAssembler(inputCols=cols, outputCol="pc_vector").transform(weighted).select("pc_vector", "weight").persist()
     try:
         n = vec.limit(k).count()
@@ -230,6 +252,7 @@ __all__ = [
     "load",
     "model_inputs",
     "pc_names",
+    "point_moments",
     "principal_components",
     "project",
     "projection_sql",

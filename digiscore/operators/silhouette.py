@@ -7,10 +7,11 @@ the mean of s, or -1.0 with a single label.
 
 Identical points are merged first (with a weight), then the distinct points are
 dealt by hash into chunks of about equal size and sent to the executors as
-probes; every task streams its partition of points through numpy and returns
-only one distance sum per probe and label. All chunks together give the exact
-value, which takes work in the square of the distinct points. A caller that
-names an ``error`` stops as soon as the mean is known that well.
+probes; every task streams its partition of points through numpy, in blocks that
+fit into a core's cache, and returns only one distance sum per probe and label.
+All chunks together give the exact value, which takes work in the square of the
+distinct points. A caller that names an error stops as soon as the mean is known
+that well.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PROBE_CHUNK = 4096
+#: Probes of one job: for the exact value, and for an estimate, which may need no more.
+EXACT_CHUNK, ESTIMATE_CHUNK = 65_536, 4_096
 #: Most distance sums (probes times labels) that one chunk returns.
 MAX_SUMS = 1_000_000
 _BLOCK = 256
@@ -38,46 +40,38 @@ class SilhouetteResult:
 
 def _distance_sums(weighted: DataFrame, features: list[str], probes: np.ndarray, labels: list[int]) -> np.ndarray:
     """probes x labels matrix of weighted distance sums from each probe to each label's points."""
-    spark = weighted.sparkSession
-    bc = spark.sparkContext.broadcast((probes, np.asarray(labels, dtype=np.int64)))
+    bc = weighted.sparkSession.sparkContext.broadcast(probes)
     n_probe, n_label = probes.shape[0], len(labels)
 
     def per_partition(batches):
-        p, labs = bc.value
-        acc = np.zeros((p.shape[0], labs.shape[0]))
-        seen = False
+        p = bc.value
+        # |p - x|^2 as one product: (p, |p|^2, 1) times (-2x, 1, |x|^2).
+        left = np.column_stack([p, (p**2).sum(1), np.ones(n_probe)])
+        sums, room = np.zeros((n_probe, n_label)), np.empty((_BLOCK, _BLOCK))
         for pdf in batches:
-            if pdf.empty:
-                continue
-            seen = True
             x = pdf[features].to_numpy(dtype=np.float64)
-            lab = pdf["label"].to_numpy()
-            w = pdf["w"].to_numpy(dtype=np.float64)
-            for start in range(0, x.shape[0], _BLOCK):
-                xb, lb, wb = x[start : start + _BLOCK], lab[start : start + _BLOCK], w[start : start + _BLOCK]
-                d = np.sqrt(np.maximum((p**2).sum(axis=1)[:, None] + (xb**2).sum(axis=1) - 2 * p @ xb.T, 0.0))
-                for label in np.unique(lb):
-                    m = lb == label
-                    acc[:, np.searchsorted(labs, label)] += d[:, m] @ wb[m]
-        if seen:
-            yield pd.DataFrame(
-                {
-                    "probe": np.repeat(np.arange(p.shape[0], dtype=np.int64), labs.shape[0]),
-                    "label_idx": np.tile(np.arange(labs.shape[0], dtype=np.int64), p.shape[0]),
-                    "dsum": acc.ravel(),
-                }
-            )
+            right = np.column_stack([-2 * x, np.ones(len(x)), (x**2).sum(1)]).T.copy()
+            share = np.zeros((len(x), n_label))  # each point's weight in the column of its label
+            share[np.arange(len(x)), np.searchsorted(labels, pdf["label"].to_numpy())] = pdf["w"].to_numpy()
+            for low in range(0, len(x), _BLOCK):
+                own, weights = right[:, low : low + _BLOCK], share[low : low + _BLOCK]
+                for at in range(0, n_probe, _BLOCK):
+                    some = left[at : at + _BLOCK]
+                    d = np.matmul(some, own, out=room[: len(some), : own.shape[1]])
+                    sums[at : at + _BLOCK] += np.sqrt(np.maximum(d, 0.0, out=d), out=d) @ weights
+        if sums.any():
+            places = np.arange(sums.size, dtype=np.int64)
+            yield pd.DataFrame({"probe": places // n_label, "label_idx": places % n_label, "dsum": sums.ravel()})
 
     sums = (
         weighted.mapInPandas(per_partition, "probe long, label_idx long, dsum double")
         .groupBy("probe", "label_idx")
         .agg(F.sum("dsum").alias("dsum"))
-        .collect()
+        .toPandas()
     )
     bc.unpersist()
     out = np.zeros((n_probe, n_label))
-    for r in sums:
-        out[r["probe"], r["label_idx"]] = r["dsum"]
+    out[sums["probe"], sums["label_idx"]] = sums["dsum"]
     return out
 
 
@@ -97,18 +91,26 @@ def _scores(dsum: np.ndarray, probe_labels: np.ndarray, labels: list[int], sizes
 
 
 def silhouette(
-    points: DataFrame, features: list[str], label: str, error: float | None = None, chunk: int = PROBE_CHUNK
+    points: DataFrame,
+    features: list[str],
+    label: str,
+    error: float | None = None,
+    chunk: int | None = None,
+    weight: str | None = None,
+    absolute_error: float | None = None,
 ) -> SilhouetteResult:
-    """Silhouette of ``points`` (feature columns and an integer label).
+    """Silhouette of ``points`` (feature columns and an integer label; ``weight`` counts repeated points).
 
     Exact by default. With ``error`` the chunks, each a random sample of the
     distinct points, are scored until three standard errors of the mean are
-    within that share of it, or until all are; ``probe_rows`` says how many rows were.
+    within that share of it, with ``absolute_error`` until five are within that
+    number, or until all are; ``probe_rows`` says how many rows were.
     """
+    chunk = chunk or (EXACT_CHUNK if error is None and absolute_error is None else ESTIMATE_CHUNK)
     cols = [F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)]
     names = [f"f{i}" for i in range(len(features))]
-    base = points.select(*cols, F.col(label).cast("long").alias("label"))
-    weighted = base.groupBy(*names, "label").agg(F.count(F.lit(1)).alias("w")).persist()
+    base = points.select(*cols, F.col(label).cast("long").alias("label"), (F.col(weight) if weight else F.lit(1)).cast("long").alias("w"))
+    weighted = base.groupBy(*names, "label").agg(F.sum("w").alias("w")).persist()
     try:
         per_label = weighted.groupBy("label").agg(F.sum("w").alias("n"), F.count("*").alias("points")).orderBy("label").collect()
         labels = [int(r["label"]) for r in per_label]
@@ -126,11 +128,10 @@ def silhouette(
             p = probes[names].to_numpy(dtype=np.float64)
             s = _scores(_distance_sums(weighted, names, p, labels), probes["label"].to_numpy(), labels, sizes)
             scores, weights = np.append(scores, s), np.append(weights, probes["w"].to_numpy(dtype=np.float64))
-            if error is not None:
-                mean = np.average(scores, weights=weights)
-                spread = np.sqrt((weights**2 * (scores - mean) ** 2).sum()) / weights.sum()
-                if 3 * spread <= error * abs(mean):
-                    break
+            mean = np.average(scores, weights=weights)
+            spread = np.sqrt((weights**2 * (scores - mean) ** 2).sum()) / weights.sum()
+            if (error is not None and 3 * spread <= error * abs(mean)) or (absolute_error is not None and 5 * spread <= absolute_error):
+                break
         return SilhouetteResult(rows, len(labels), float(np.average(scores, weights=weights)), int(weights.sum()))
     finally:
         weighted.unpersist()

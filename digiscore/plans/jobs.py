@@ -22,6 +22,10 @@ from digiscore.sources.raw import MissingInputError, RawDrops
 from digiscore.sources.warehouse import CuratedDrops, Warehouse
 
 
+#: Models that are fitted at the same time; their many short jobs leave most of a cluster idle otherwise.
+FITS_AT_A_TIME = 4
+
+
 class EmptyInputError(RuntimeError):
     """A stage found no rows where it needs some."""
 
@@ -156,26 +160,44 @@ class DailyJob:
             raise EmptyInputError(f"no customer drops up to {day}")
         return _dates(first, day)[-n:]
 
-    def train(self, day: str, n: int | None = None, source=None, history: DataFrame | None = None):
-        """Fit the model on the latest feature partitions up to ``day``; save it and its report.
-
-        ``history`` may hold the feature rows of many dates (with ``dt``) already
-        read once for several fits; the fit takes its own dates from it.
-        """
+    def train(self, day: str, n: int | None = None, source=None):
+        """Fit the model on the latest feature partitions up to ``day``; save it and its report."""
         from digiscore.plans.training import fit_segment_model, save_model
 
         dates = self.training_dates(day, n, source)
         if not dates:
             raise EmptyInputError(f"no feature partitions up to {day}")
-        if history is None:
-            feats = self.build_feature_history(dates, source)
-        else:
-            feats = history.where(F.col("dt").isin(dates))
+        feats = self.build_feature_history(dates, source)
         require_rows(feats, f"training features up to {day}")
-        result = fit_segment_model(feats, self.settings.model)
+        result = fit_segment_model(feats, self.settings.model, self.settings.weights)
         save_model(result, self.warehouse.model_path(day), self.spark)
         return result
 
+    def train_many(self, days: Sequence[str], source=None) -> dict[str, object]:
+        """Fit and save the models of many dates; each is the one that ``train`` gives for its date.
+
+        The feature rows of all windows are read once and reduced to different
+        points with counts per date, from which every fit takes its own window.
+        No fit depends on another, so a few run at a time.
+        """
+        from digiscore.plans.training import dated_points, fit_points, save_model, window_points
+
+        windows = {d: self.training_dates(d, source=source) for d in days}
+        history = self.build_feature_history(sorted({x for w in windows.values() for x in w}), source)
+        points = dated_points(history, self.settings.weights).persist()
+
+        def fit(day: str):
+            result = fit_points(window_points(points, windows[day]), len(windows[day]), self.settings.model)
+            save_model(result, self.warehouse.model_path(day), self.spark)
+            return result
+
+        try:
+            points.count()
+            with ThreadPoolExecutor(max_workers=FITS_AT_A_TIME) as pool:
+                return dict(zip(days, pool.map(fit, days)))
+        finally:
+            points.unpersist()
+
     # ---- segments -------------------------------------------------------
     def assign_segments(self, day: str) -> DataFrame:
         """Label the day's features with the model saved for ``day``, apply hysteresis, publish."""

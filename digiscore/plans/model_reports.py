@@ -291,16 +291,7 @@ def model_save_reload(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar
 
 def train_model_history(spark: SparkSession, sf_dir: str, cal: Calendar = Calendar()) -> DataFrame:
     """Refit the model for every date of the history window, each on its own 90 latest partitions."""
-    job = report_job(spark, sf_dir)
     days = cal.history_dates()
-    windows = {d: job.training_dates(d) for d in days}
-    # Every fit reads 90 of the same dates: read the union once and keep it for all fits.
-    history = job.build_feature_history(sorted({x for w in windows.values() for x in w})).persist()
-    try:
-        rows = []
-        for d in days:
-            r = job.train(d, history=history)
-            rows.append((d, len(r.centers), r.partitions, r.training_rows, r.silhouette))
-    finally:
-        history.unpersist()
+    fits = report_job(spark, sf_dir).train_many(days)
+    rows = [(d, len(r.centers), r.partitions, r.training_rows, r.silhouette) for d, r in fits.items()]
     return spark.createDataFrame(rows, "dt string, k int, partitions int, training_rows bigint, silhouette double")

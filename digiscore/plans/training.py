@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -10,14 +11,34 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from digiscore.config import MODEL_INPUTS, ModelConfig, date_range
+from digiscore.config import MODEL_INPUTS, ModelConfig, ScoreWeights, date_range
 from digiscore.functions.scoring import with_score
 from digiscore.operators import model as mdl
 from digiscore.operators.silhouette import silhouette
 from digiscore.operators.snapshot import snapshot_sizes
 from digiscore.sources.tables import read_text
 
-KEYS = ["dt", "customer_id", "cdi"]
+_POINT = ("cdi", *MODEL_INPUTS)
+
+
+def dated_points(features: DataFrame, weights: ScoreWeights = ScoreWeights()) -> DataFrame:
+    """The different points of feature rows, each with the number of its rows on every date.
+
+    One row per score and model inputs, with ``days``, an array of (dt, n). An
+    unchanged customer gives the same point every day, so these are far fewer
+    than the rows, and any window of dates can be added up from them.
+    """
+    rows = mdl.model_inputs(with_score(features, weights), ["dt", "cdi"])
+    daily = rows.groupBy("dt", *_POINT).agg(F.count("*").alias("n"))
+    return daily.groupBy(*_POINT).agg(F.collect_list(F.struct("dt", "n")).alias("days"))
+
+
+def window_points(points: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """The points of some dates, each with the number ``n`` of its rows on them."""
+    first, last = min(dates), max(dates)
+    inside = F.filter("days", lambda d: d.dt.between(first, last))
+    n = F.aggregate(inside, F.lit(0).cast("long"), lambda total, d: total + d.n)
+    return points.select(*_POINT, n.alias("n")).where("n > 0")
 
 
 def training_window(customers: DataFrame, run_date: str, n: int, first_date: str) -> DataFrame:
@@ -40,8 +61,8 @@ class FitResult:
     partitions: int
     silhouette: float
     silhouette_probes: int
+    silhouette_error: float | None
     pipeline: PipelineModel
-    assigned: DataFrame | None = None
 
     def report(self) -> dict:
         return {
@@ -50,6 +71,7 @@ class FitResult:
             "partitions": self.partitions,
             "training_rows": self.training_rows,
             "silhouette_probes": self.silhouette_probes,
+            "silhouette_error": self.silhouette_error,
             "means": list(self.moments.means),
             "stddevs": list(self.moments.stddevs),
             "loadings": self.components.loadings.tolist(),
@@ -59,47 +81,45 @@ class FitResult:
         }
 
 
-def fit_segment_model(features: DataFrame, cfg: ModelConfig = ModelConfig(), keep_assigned: bool = False) -> FitResult:
+def fit_segment_model(features: DataFrame, cfg: ModelConfig = ModelConfig(), weights: ScoreWeights = ScoreWeights()) -> FitResult:
     """Fit scaling, components and clusters on feature rows (dt, customer_id and the features)."""
-    scored = with_score(features)
-    inputs = mdl.model_inputs(scored, KEYS).persist()
+    rows = mdl.model_inputs(with_score(features, weights), ["dt", "cdi"])
+    points = rows.groupBy(*_POINT).agg(F.count("*").alias("n"))
+    partitions = features.select("dt").distinct().count()
+    return fit_points(points, partitions, cfg)
+
+
+def fit_points(points: DataFrame, partitions: int, cfg: ModelConfig = ModelConfig()) -> FitResult:
+    """Fit the model on different points that count ``n`` times each, taken from ``partitions`` dates."""
+    points = points.select(*_POINT, "n").persist()
     try:
-        moments = mdl.input_moments(inputs)
-        std = mdl.standardized(inputs, moments, KEYS)
-        comps = mdl.principal_components(mdl.covariance(std), cfg.components)
-        pts = mdl.project(std, comps, KEYS).persist()
-        try:
-            km = mdl.fit_kmeans(pts, cfg.clusters, cfg)
-            pcs = mdl.pc_names(cfg.components)
-            assigned = km.transform(VectorAssembler(inputCols=pcs, outputCol="pc_vector").transform(pts)).drop("pc_vector")
-            stats = assigned.groupBy("cluster").agg(F.avg("cdi").alias("mean_cdi"), F.count(F.lit(1)).alias("rows")).collect()
-            centers = mdl.centers_of(km)
-            mapping = mdl.score_order([(int(r["cluster"]), float(r["mean_cdi"]), int(r["rows"])) for r in stats], centers)
-            sil = silhouette(assigned, pcs, "cluster", error=cfg.silhouette_error)
-            pipeline = mdl.build_pipeline(moments, comps, km, mapping)
-            partitions = inputs.select("dt").distinct().count()
-            result = FitResult(
-                moments=moments,
-                components=comps,
-                centers=centers,
-                mapping=mapping,
-                cluster_rows={int(r["cluster"]): int(r["rows"]) for r in stats},
-                cluster_mean_cdi={int(r["cluster"]): float(r["mean_cdi"]) for r in stats},
-                training_rows=moments.rows,
-                partitions=partitions,
-                silhouette=sil.silhouette,
-                silhouette_probes=sil.probe_rows,
-                pipeline=pipeline,
-            )
-            if keep_assigned:
-                result.assigned = assigned
-            return result
-        finally:
-            if not keep_assigned:
-                pts.unpersist()
+        moments, cov = mdl.point_moments(points)
+        comps = mdl.principal_components(cov, cfg.components)
+        keys, pcs = ["cdi", "n"], mdl.pc_names(cfg.components)
+        pts = mdl.project(mdl.standardized(points, moments, keys), comps, keys)
+        km = mdl.fit_kmeans(pts, cfg.clusters, cfg, weight="n")
+        assigned = km.transform(VectorAssembler(inputCols=pcs, outputCol="pc_vector").transform(pts)).drop("pc_vector")
+        mean_cdi = F.sum(F.col("cdi") * F.col("n")) / F.sum(F.when(F.col("cdi").isNotNull(), F.col("n")))
+        stats = assigned.groupBy("cluster").agg(F.coalesce(mean_cdi, F.lit(0.0)).alias("mean_cdi"), F.sum("n").alias("rows")).collect()
+        centers = mdl.centers_of(km)
+        mapping = mdl.score_order([(int(r["cluster"]), float(r["mean_cdi"]), int(r["rows"])) for r in stats], centers)
+        sil = silhouette(assigned, pcs, "cluster", error=cfg.silhouette_error, weight="n")
+        return FitResult(
+            moments=moments,
+            components=comps,
+            centers=centers,
+            mapping=mapping,
+            cluster_rows={int(r["cluster"]): int(r["rows"]) for r in stats},
+            cluster_mean_cdi={int(r["cluster"]): float(r["mean_cdi"]) for r in stats},
+            training_rows=moments.rows,
+            partitions=partitions,
+            silhouette=sil.silhouette,
+            silhouette_probes=sil.probe_rows,
+            silhouette_error=cfg.silhouette_error,
+            pipeline=mdl.build_pipeline(moments, comps, km, mapping),
+        )
     finally:
-        if not keep_assigned:
-            inputs.unpersist()
+        points.unpersist()
 
 
 def save_model(result: FitResult, path: str, spark) -> None:
