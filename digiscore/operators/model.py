@@ -176,7 +176,9 @@ def fit_kmeans(points: DataFrame, k: int, cfg: ModelConfig, weight: str | None =
     """
     cols = pc_names(cfg.components)
     weighted = points.groupBy(*cols).agg(F.sum(F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"))
-    vec = VectorAssembler(inputCols=cols, outputCol="pc_vector").transform(weighted).select("pc_vector", "weight").persist()
+    # Every iteration passes over these points: a fixed number of partitions keeps adaptive execution from merging them.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vec = VectorAssembler(inputCols=cols, outputCol="pc_vector").transform(weighted.repartition(tasks)).select("pc_vector", "weight").persist()
     try:
         n = vec.limit(k).count()
         if n < k:

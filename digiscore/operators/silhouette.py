@@ -58,7 +58,7 @@ def _distance_sums(weighted: DataFrame, features: list[str], probes: np.ndarray,
                 for at in range(0, n_probe, _BLOCK):
                     some = left[at : at + _BLOCK]
                     d = np.matmul(some, own, out=room[: len(some), : own.shape[1]])
-                    sums[at : at + _BLOCK] += np.sqrt(np.maximum(d, 0.0, out=d), out=d) @ weights
+                    sums[at : at + _BLOCK] += np.sqrt(np.abs(d, out=d), out=d) @ weights
         if sums.any():
             places = np.arange(sums.size, dtype=np.int64)
             yield pd.DataFrame({"probe": places // n_label, "label_idx": places % n_label, "dsum": sums.ravel()})
@@ -110,7 +110,9 @@ def silhouette(
     cols = [F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)]
     names = [f"f{i}" for i in range(len(features))]
     base = points.select(*cols, F.col(label).cast("long").alias("label"), (F.col(weight) if weight else F.lit(1)).cast("long").alias("w"))
-    weighted = base.groupBy(*names, "label").agg(F.sum("w").alias("w")).persist()
+    # Little data but much work: a fixed number of partitions, or adaptive execution would leave it to one task.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighted = base.groupBy(*names, "label").agg(F.sum("w").alias("w")).repartition(tasks).persist()
     try:
         per_label = weighted.groupBy("label").agg(F.sum("w").alias("n"), F.count("*").alias("points")).orderBy("label").collect()
         labels = [int(r["label"]) for r in per_label]
