@@ -91,6 +91,8 @@ class ModelConfig:
     tol: float = 1e-4
     # Relative error allowed in the reported silhouette; None reports the exact value.
     silhouette_error: float | None = None
+    # The same as an absolute number.
+    silhouette_tolerance: float | None = None
 
 
 @dataclass(frozen=True)

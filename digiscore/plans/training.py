@@ -103,7 +103,7 @@ def fit_points(points: DataFrame, partitions: int, cfg: ModelConfig = ModelConfi
         stats = assigned.groupBy("cluster").agg(F.coalesce(mean_cdi, F.lit(0.0)).alias("mean_cdi"), F.sum("n").alias("rows")).collect()
         centers = mdl.centers_of(km)
         mapping = mdl.score_order([(int(r["cluster"]), float(r["mean_cdi"]), int(r["rows"])) for r in stats], centers)
-        sil = silhouette(assigned, pcs, "cluster", error=cfg.silhouette_error, weight="n")
+        sil = silhouette(assigned, pcs, "cluster", error=cfg.silhouette_error, weight="n", absolute_error=cfg.silhouette_tolerance)
         return FitResult(
             moments=moments,
             components=comps,
