@@ -168,17 +168,20 @@ def pc_names(k: int) -> list[str]:
 
 
 def fit_kmeans(points: DataFrame, k: int, cfg: ModelConfig, weight: str | None = None) -> KMeansModel:
-    """MLlib K-Means on the pc_* columns (k-means|| start, seeded); ``weight`` counts repeated points.
+    """MLlib K-Means on the pc_* columns (k-means|| start, seeded); ``weight`` counts points merged before.
 
     Identical points are merged into one weighted point first: the weighted
     objective is the same sum of squared distances, and daily feature history
     repeats most points (an unchanged customer gives the same point every day).
     """
     cols = pc_names(cfg.components)
-    weighted = points.groupBy(*cols).agg(F.sum(F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"))
-    # Every iteration passes over these points: a fixed number of partitions keeps adaptive execution from merging them.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    vec = VectorAssembler(inputCols=cols, outputCol="pc_vector").transform(weighted.repartition(tasks)).select("pc_vector", "weight").persist()
+    if weight:
+        weighted = points.select(*cols, F.col(weight).cast("double").alias("weight"))
+    else:
+        # Every iteration passes over these points: a fixed number of partitions keeps adaptive execution from merging them.
+        tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        weighted = points.groupBy(*cols).agg(F.count(F.lit(1)).cast("double").alias("weight")).repartition(tasks)
+    vec = VectorAssembler(inputCols=cols, outputCol="pc_vector").transform(weighted).select("pc_vector", "weight").persist()
     try:
         n = vec.limit(k).count()
         if n < k:

@@ -91,7 +91,9 @@ def fit_segment_model(features: DataFrame, cfg: ModelConfig = ModelConfig(), wei
 
 def fit_points(points: DataFrame, partitions: int, cfg: ModelConfig = ModelConfig()) -> FitResult:
     """Fit the model on different points that count ``n`` times each, taken from ``partitions`` dates."""
-    points = points.select(*_POINT, "n").persist()
+    # A fixed place for every point makes a seeded fit repeatable, and keeps all tasks busy.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = points.select(*_POINT, "n").repartition(tasks, *MODEL_INPUTS).sortWithinPartitions(*_POINT).persist()
     try:
         moments, cov = mdl.point_moments(points)
         comps = mdl.principal_components(cov, cfg.components)
