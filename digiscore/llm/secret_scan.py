@@ -2,44 +2,51 @@
 
 Labelled credentials of a kind form a prefix tree. States whose next characters
 are statistically alike are merged, which leaves a small probabilistic automaton
-of the format. Every other long string is then scored: how much likelier it is
-under a credential automaton than under one learned from ordinary long strings.
+of the format. Every other string of a credential's length is then scored: how
+much likelier it is under a credential automaton than as ordinary words and numbers.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from digiscore.llm.common import staged, table
 
-#: Labelled strings that each automaton learns from, chosen by hash, and the characters read of each.
-MAX_LABELLED, MAX_LEARNED_CHARS = 2_000, 64
+#: Distinct strings that each automaton learns from, chosen by hash, and the longest of them; any length is scored.
+MAX_LABELLED, MAX_LEARNED_CHARS = 2_000, 256
 #: How sure a difference between two states must be to keep them apart.
 ALPHA = 0.05
 #: Least log-likelihood ratio, per character, of a string reported as a secret.
 MIN_RATIO = 1.0
+#: Verdicts on strings that a task remembers.
+REMEMBERED = 100_000
 
 #: Kinds of spans in their order: the fixed patterns, then strings that fit a learned format.
 KINDS = ("assign", "access", "hex", "format")
+#: In ordinary strings, log-likelihood of a digit within a number, and of a change between digits and others.
+DIGIT_LOG, CHANGE_LOG = math.log(1 / 10), math.log(1 / 20)
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 KEYWORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 # A run that is too short fails wherever it is entered, so the least length can stand in the pattern.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{6,}")
+RUNS = re.compile(r"[0-9](?:[0-9/+_-]*[0-9])?|[^0-9]+")
+DIGIT = re.compile(r"[0-9]")
 
-FOUND = "doc_id long, kinds array<string>, starts array<long>, ends array<long>, texts array<string>"
+Span = tuple[int, int, str, str]
 
 
-def base_spans(text: str) -> list[tuple[int, int, str, str]]:
+def base_spans(text: str) -> list[Span]:
     """(start, end, kind, credential) of the fixed patterns, by start and kind."""
     found = []
     lower = text.lower()
@@ -47,18 +54,15 @@ def base_spans(text: str) -> list[tuple[int, int, str, str]]:
         found += [(m.start(), m.end(), "assign", m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         found += [(m.start(), m.end(), "access", m[0]) for m in ACCESS.finditer(text)]
-    return found
+    found += [(m.start(), m.end(), "hex", m[0]) for m in HEX.finditer(text)]
+    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def spans_and_candidates(text: str) -> list[tuple[int, int, str, str]]:
-    """The fixed patterns' spans and, as kind ``other``, the long strings outside them."""
-    found = base_spans(text)
-    long = [m for m in CANDIDATE.finditer(text)]
-    found += [(m.start() + h.start(), m.start() + h.end(), "hex", h[0]) for m in long for h in HEX.finditer(m[0])]
-    found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
-    taken = [(s, e) for s, e, *_ in found]
-    free = [m for m in long if not any(s < m.end() and m.start() < e for s, e in taken)] if taken else long
-    return found + [(m.start(), m.end(), "other", m[0]) for m in free]
+def candidates(text: str, base: list[Span], least: int = 0) -> Iterator[re.Match]:
+    """Strings of at least ``least`` characters, but for those that lie within a fixed pattern's span."""
+    for m in CANDIDATE.finditer(text):
+        if m.end() - m.start() >= least and not any(s <= m.start() and m.end() <= e for s, e, *_ in base):
+            yield m
 
 
 class Automaton:
@@ -68,7 +72,7 @@ class Automaton:
         self.count, self.ends, self.arcs = [0], [0], [{}]
         for s in strings:
             state = 0
-            for c in s[:MAX_LEARNED_CHARS]:
+            for c in s:
                 self.count[state] += 1
                 n, to = self.arcs[state].get(c, (0, len(self.count)))
                 if not n:
@@ -129,53 +133,98 @@ class Automaton:
         return total / max(1, len(text))
 
 
-def find_strings(docs: DataFrame) -> DataFrame:
-    """All pattern spans and other long strings of each text."""
+class Sample:
+    """The strings of each kind whose hashes are lowest, at most ``MAX_LABELLED`` distinct ones of a kind."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [spans_and_candidates(t.as_py() or "") for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([[s[2] for s in f] for f in found], pa.list_(pa.string())),
-                    pa.array([[s[0] for s in f] for f in found], pa.list_(pa.int64())),
-                    pa.array([[s[1] for s in f] for f in found], pa.list_(pa.int64())),
-                    pa.array([[s[3] for s in f] for f in found], pa.list_(pa.string())),
-                ],
-                names=["doc_id", "kinds", "starts", "ends", "texts"],
-            )
+    def __init__(self):
+        self.held: dict[str, dict[str, int]] = {}
+        self.limit: dict[str, int] = {}
+
+    def add(self, kind: str, text: str) -> None:
+        h = xxhash.xxh3_64_intdigest(text) >> 1
+        if len(text) <= MAX_LEARNED_CHARS and h <= self.limit.get(kind, h):
+            held = self.held.setdefault(kind, {})
+            held[text] = h
+            if len(held) >= 2 * MAX_LABELLED:
+                self.held[kind] = dict(sorted(held.items(), key=lambda x: x[::-1])[:MAX_LABELLED])
+                self.limit[kind] = max(self.held[kind].values())
 
-    return docs.select("doc_id", "text").mapInArrow(rows, FOUND)
+    def add_text(self, text: str) -> None:
+        base = base_spans(text)
+        for *_, kind, credential in base:
+            for part in CANDIDATE.findall(credential):
+                self.add(kind, part)
+        for m in candidates(text, base):
+            if not DIGIT.search(m[0]) and not any(s < m.end() and m.start() < e for s, e, *_ in base):
+                self.add("word", m[0])
 
 
 class Formats:
-    """Automata of the labelled credentials and of ordinary strings."""
+    """Automata of the labelled credentials, by kind, and a model of ordinary strings.
+
+    An ordinary string is made of runs: numbers, with all digits equally likely, and
+    the rest as in strings without digits. Each change between the two has a price. Credentials
+    that no pattern labels hardly touch this model, as nearly all of them have digits.
+    """
 
     def __init__(self, labelled: dict[str, list[str]]):
-        self.ordinary = Automaton(labelled["other"]) if "other" in labelled else None
-        self.credentials = [Automaton(texts) for kind, texts in labelled.items() if kind != "other"]
+        self.words = Automaton(labelled["word"]) if "word" in labelled else None
+        # A string shorter than all credentials of a kind can't have that kind's format.
+        self.credentials = [(min(map(len, t)), Automaton(t)) for kind, t in sorted(labelled.items()) if kind != "word"]
+        self.least = min((n for n, _ in self.credentials), default=0) if self.words else 0
+
+    def ordinary(self, text: str) -> float:
+        """Log-likelihood per character as an ordinary string."""
+        runs = RUNS.findall(text)
+        each = [len(r) * (DIGIT_LOG if r[0] in "0123456789" else self.words.log_likelihood(r)) for r in runs]
+        return (sum(each) + CHANGE_LOG * (len(runs) - 1)) / len(text)
+
+    def ratio(self, text: str) -> float:
+        """How much likelier the string is as a credential than as an ordinary string: a log ratio per character."""
+        likely = [a.log_likelihood(text) for n, a in self.credentials if len(text) >= n]
+        return max(likely) - self.ordinary(text) if likely and self.words else -math.inf
 
     def fits(self, text: str) -> bool:
-        """Whether the string is much likelier as a credential than as an ordinary string."""
-        if not self.credentials or self.ordinary is None:
-            return False
-        return max(a.log_likelihood(text) for a in self.credentials) - self.ordinary.log_likelihood(text) >= MIN_RATIO
-
-    def secrets(self, strings: Iterable[tuple[int, int, str, str]]) -> list[dict]:
-        """The spans to report of what ``spans_and_candidates`` found, by start and kind."""
-        spans = [(s, KINDS.index("format" if k == "other" else k), e) for s, e, k, t in strings if k != "other" or self.fits(t)]
-        return [{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(spans)]
-
-
-def learn_formats(found: DataFrame) -> Formats:
-    """Learns from a bounded number of the distinct strings of each kind that ``find_strings`` gave."""
-    strings = found.select(F.explode(F.arrays_zip("kinds", "texts")).alias("s")).select("s.kinds", F.substring("s.texts", 1, MAX_LEARNED_CHARS).alias("text"))
-    order = Window.partitionBy("kinds").orderBy(F.xxhash64("text"), "text")
-    chosen = strings.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= MAX_LABELLED)
+        return self.ratio(text) >= MIN_RATIO
+
+
+class Scanner:
+    """Finds all spans of a text, and remembers its verdicts on strings that come again."""
+
+    def __init__(self, formats: Formats):
+        self.least = formats.least
+        self.fits = lru_cache(REMEMBERED)(formats.fits)
+
+    def secrets(self, text: str) -> list[tuple[str, int, int]]:
+        """(kind, start, end) by start and kind."""
+        base = base_spans(text)
+        spans = [(s, KINDS.index(kind), e) for s, e, kind, _ in base]
+        if self.least:
+            spans += [(m.start(), KINDS.index("format"), m.end()) for m in candidates(text, base, self.least) if self.fits(m[0])]
+        return [(KINDS[k], s, e) for s, k, e in sorted(spans)]
+
+
+def learn_formats(docs: DataFrame) -> Formats:
+    """Learns from a bounded number of the distinct strings of each kind in all texts.
+
+    Each task keeps the strings with the lowest hashes, and so does the choice
+    among all tasks' strings; neither holds more as the corpus grows.
+    """
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = Sample()
+        for batch in batches:
+            for text in batch.column(0):
+                sample.add_text(text.as_py() or "")
+        for kind, held in sample.held.items():
+            columns = [pa.array([kind] * len(held)), pa.array(held.values(), pa.int64()), pa.array(held.keys(), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["kind", "hash", "text"])
+
+    found = staged(docs.select("text").mapInArrow(strings, "kind string, hash long, text string"), "strings").distinct()
+    lowest = [found.where(F.col("kind") == kind).orderBy("hash", "text").limit(MAX_LABELLED) for kind in (*KINDS[:3], "word")]
     labelled: dict[str, list[str]] = {}
-    for r in chosen.orderBy("kinds", "rank").collect():
-        labelled.setdefault(r.kinds, []).append(r.text)
+    for r in sorted(reduce(DataFrame.union, lowest).collect()):
+        labelled.setdefault(r.kind, []).append(r.text)
     return Formats(labelled)
 
 
@@ -183,35 +232,39 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """(doc_id, spans) for every row of ``docs``: an array of (kind, start, end), by start and kind.
 
     Places count characters, the end excluded. A null or empty text has no spans.
-    Without labelled credentials, or without ordinary strings to compare with,
-    only the fixed patterns report. Whole texts are read; other columns are not.
+    Rows that repeat a doc_id stay, each with its own text's spans; an empty table
+    gives an empty one. Without labelled credentials, or without ordinary strings
+    to compare with, only the fixed patterns report. Whole texts are read; other
+    columns are not.
     """
-    found = staged(find_strings(docs), "strings")
-    shared = docs.sparkSession.sparkContext.broadcast(learn_formats(found))
+    shared = docs.sparkSession.sparkContext.broadcast(learn_formats(docs))
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scanner = Scanner(shared.value)
         for f in frames:
-            rows = zip(f["starts"], f["ends"], f["kinds"], f["texts"])
-            yield pd.DataFrame({"doc_id": f["doc_id"], "spans": [shared.value.secrets(zip(*row)) for row in rows]})
+            spans = [[dict(zip(("kind", "start", "end"), s)) for s in scanner.secrets(t or "")] for t in f["text"]]
+            yield pd.DataFrame({"doc_id": f["doc_id"], "spans": spans})
 
-    return found.mapInPandas(judge, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
+    return docs.select("doc_id", "text").mapInPandas(judge, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
 
 
 def masked(docs: DataFrame, mark: str = "<SECRET>") -> DataFrame:
     """``docs`` with every secret in the column text replaced by ``mark``; overlapping ones share a mark."""
-    shared = docs.sparkSession.sparkContext.broadcast(learn_formats(staged(find_strings(docs), "strings")))
+    shared = docs.sparkSession.sparkContext.broadcast(learn_formats(docs))
 
-    def replace(text: str | None) -> str | None:
+    def replace(scanner: Scanner, text: str) -> str:
         out, last = [], 0
-        for s in shared.value.secrets(spans_and_candidates(text or "")):
-            if s["start"] >= last:
-                out += [text[last : s["start"]], mark]
-            last = max(last, s["end"])
-        return "".join(out) + text[last:] if last else text
+        for _, start, end in scanner.secrets(text):
+            if start >= last:
+                out += [text[last:start], mark]
+            last = max(last, end)
+        return "".join(out) + text[last:]
 
     @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        return texts.map(replace, na_action="ignore")
+    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scanner = Scanner(shared.value)
+        for texts in batches:
+            yield texts.map(lambda t: replace(scanner, t), na_action="ignore")
 
     return docs.withColumn("text", mask("text"))
 

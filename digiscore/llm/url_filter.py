@@ -23,11 +23,15 @@ from digiscore.llm.common import staged, table
 BITS_PER_KEY, HASHES = 10, 5
 #: Longest list held as filters (the first level then has 60 MB); a longer one is joined.
 MAX_LISTED = 50_000_000
+#: Bytes of a level that one task fills.
+SEGMENT_BYTES = 1 << 20
 
 #: Address rules, host and path start, with their verdicts.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Words that put a host on the block list.
-BLOCKED_TERMS = ("adult", "casino", "pills", "porn", "betting", "warez")
+#: A page is junk if more than this share of its visible characters are symbols.
+JUNK_SYMBOLS = 0.05
+#: Share of junk pages that puts a host on the block list.
+JUNK_PAGES = 0.25
 
 
 def places(h1: np.ndarray, h2: np.ndarray, level: int, bits: int) -> np.ndarray:
@@ -57,6 +61,13 @@ class Cascade:
         return listed
 
 
+def packed_bits(rows: pd.DataFrame) -> pd.DataFrame:
+    """One segment of a level as bytes, up to the last bit set."""
+    set_ = np.zeros(int(rows["place"].max()) + 1, np.uint8)
+    set_[rows["place"].to_numpy()] = 1
+    return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [np.packbits(set_, bitorder="little").tobytes()]})
+
+
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """The cascade for ``listed``, exact over ``universe``; both have the columns h1 and h2."""
     inside = staged(listed.select("h1", "h2").distinct(), "listed")
@@ -68,11 +79,12 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         def bits(frames: Iterator[pd.DataFrame], level: int = level, size: int = size) -> Iterator[pd.DataFrame]:
             for f in frames:
                 at = np.unique(places(f["h1"].to_numpy(), f["h2"].to_numpy(), level, 8 * size))
-                yield pd.DataFrame({"byte": at >> 3, "bit": 1 << (at & 7)})
+                yield pd.DataFrame({"segment": at // (8 * SEGMENT_BYTES), "place": at % (8 * SEGMENT_BYTES)})
 
         held = np.zeros(size, np.uint8)
-        filled = inside.mapInPandas(bits, "byte long, bit long").groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas()
-        held[filled["byte"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.uint8)
+        for r in inside.mapInPandas(bits, "segment long, place long").groupBy("segment").applyInPandas(packed_bits, "segment long, bits binary").collect():
+            part = np.frombuffer(r.bits, np.uint8)
+            held[r.segment * SEGMENT_BYTES :][: len(part)] = part
         cascade.levels.append(held)
 
         def caught(frames: Iterator[pd.DataFrame], cascade: Cascade = Cascade(list(cascade.levels)), level: int = level) -> Iterator[pd.DataFrame]:
@@ -133,7 +145,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: DataFram
     path starts with the rule's; the longest one that fits gives the verdict.
     Other pages are blocked if their host is in ``blocked_hosts`` (column host)
     and allowed if not. A null address, or one without ``://``, has an empty host
-    and path and is allowed.
+    and path and is allowed. Rows that repeat stay; an empty table gives an empty one.
     """
     host, path = host_and_path(F.col("url"))
     asked = pages.select("page_id", host.alias("host"), path.alias("path")).select(
@@ -152,13 +164,20 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: DataFram
     return judged.withColumn("rule", F.array_max(hits)["rule"]).select("page_id", "host", "path", "rule", verdict.alias("verdict"))
 
 
-def hosts_with_terms(pages: DataFrame, terms: tuple[str, ...]) -> DataFrame:
-    """The corpus's hosts whose name has one of the terms, as a block list."""
-    hosts = pages.select("url").select(host_and_path(F.col("url"))[0].alias("host")).distinct()
-    return hosts.where(F.exists(F.array(*map(F.lit, terms)), lambda t: F.contains("host", t)))
+def hosts_with_junk(pages: DataFrame) -> DataFrame:
+    """Hosts of which at least the share ``JUNK_PAGES`` of all pages (columns url and html) are junk, as a block list.
+
+    Scripts, styles and tags are not visible text. A page without any is not junk.
+    Rows that repeat count each time; pages without a host list nothing.
+    """
+    visible = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>", ""), r"<[^>]*>|&[a-z]+;|\s", "")
+    symbols = F.length(visible) - F.length(F.translate(visible, "#*$%&|<>", ""))
+    is_junk = F.coalesce(symbols > JUNK_SYMBOLS * F.length(visible), F.lit(False))
+    hosts = pages.select(host_and_path(F.col("url"))[0].alias("host"), is_junk.cast("int").alias("is_junk")).where("host <> ''")
+    return hosts.groupBy("host").agg(F.avg("is_junk").alias("share")).where(F.col("share") >= JUNK_PAGES).select("host")
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
-    """The verdict on every page under the address rules and the block list of hosts."""
+    """The verdict on every page under the address rules and a block list of hosts whose pages hold junk."""
     pages = table(spark, root, "pages")
-    return filter_urls(pages, RULES, hosts_with_terms(pages, BLOCKED_TERMS))
+    return filter_urls(pages, RULES, staged(hosts_with_junk(pages), "junk-hosts"))

@@ -116,6 +116,23 @@ def test_secrets_match_the_patterns_and_are_masked(spark):
     assert secret_scan.find_secrets(docs(spark, [])).count() == 0
 
 
+def test_credentials_without_a_keyword_are_found_by_their_format(spark):
+    """Invented keys: 60 follow a keyword, which labels them; others stand alone, one of them around hex digits."""
+    rng = np.random.default_rng(9)
+    letters = list("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789")
+    keys = ["zk_" + "".join(rng.choice(letters, 29)) for _ in range(80)]
+    around_hex = "zk_QR" + "0123456789abcdef" * 2 + "XkP9wZ"
+    texts = [f"{prose(i, 60)} {'token=' if i < 60 else ''}{k} order 20250{i:03} {rng.integers(10**15, 10**16)}" for i, k in enumerate(keys)]
+    texts += [f"{prose(90, 40)} {around_hex}", f"{prose(91, 40)} customer_number internationalisation 555-0100-2030-4050-6070-8090-1000", None, ""]
+    got = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in secret_scan.find_secrets(docs(spark, texts)).collect()}
+    assert all(got[i] == [("assign", f"token={k}")] for i, k in enumerate(keys[:60]))
+    assert all(got[i] == [("format", keys[i])] for i in range(60, 80))
+    assert got[80] == [("format", around_hex), ("hex", "0123456789abcdef" * 2)]
+    assert got[81] == got[82] == got[83] == []
+    hidden = {r.doc_id: r.text for r in secret_scan.masked(docs(spark, texts)).collect()}
+    assert hidden[80] == f"{prose(90, 40)} <SECRET>" and hidden[82] is None
+
+
 def test_automaton_knows_its_format():
     rng = np.random.default_rng(5)
     strings = ["KEY-" + "".join(map(str, rng.integers(0, 10, 12))) for _ in range(300)]
@@ -245,7 +262,8 @@ def test_repeated_vectors_take_one_place(spark):
 
 
 @pytest.mark.parametrize("max_listed", [1_000, 0])
-def test_cascade_is_exact(spark, max_listed):
+def test_cascade_is_exact(spark, max_listed, monkeypatch):
+    monkeypatch.setattr(url_filter, "SEGMENT_BYTES", 100)  # several segments in a level
     keys = [f"key{i}" for i in range(3_000)]
     rows = spark.createDataFrame([(i, keys[i : i + 3]) for i in range(0, 3_000, 3)] + [(-1, [])], "n long, keys array<string>")
     listed = spark.createDataFrame([(k,) for k in keys[::7]], "key string")
@@ -265,6 +283,15 @@ def test_longest_url_rule_wins(spark):
     ]
 
 
+def test_hosts_are_listed_by_what_their_pages_hold(spark):
+    junk, clean = "<p>win%%% now### cash$$$ free*** click&&&</p>", "<style>p{#a}</style><p>a plain page of text # 1</p>" + " text" * 40
+    html = [("a.com", clean)] * 9 + [("a.com", junk)] + [("B.com", junk), ("b.com", clean), ("c.com", None), ("d.com", ""), ("", junk)]
+    pages = spark.createDataFrame([(i, f"http://{h}/x", t, "x") for i, (h, t) in enumerate(html)] + [(99, None, junk, "x")], "page_id long, url string, html string, junk string")
+    assert [r.host for r in url_filter.hosts_with_junk(pages).collect()] == ["b.com"]
+    assert url_filter.hosts_with_junk(pages.where("false")).count() == 0
+    assert url_filter.filter_urls(pages.where("false"), url_filter.RULES, url_filter.hosts_with_junk(pages)).count() == 0
+
+
 def test_conversations_read_back(spark):
     marks = "</s>[INST] ok [/INST]<s>\\"
     turns = [(1, 0, "user", marks), (1, 1, "assistant", marks), (2, 0, "assistant", None), (2, 1, None, "x"), (3, None, "[ROLE]", "y")]
