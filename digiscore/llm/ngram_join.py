@@ -2,11 +2,11 @@
 
 1. Each text becomes its set of n-gram hashes; equal sets are one entry from here on.
 2. Sets are partitioned into groups of similar ones: sets that share a band of
-   min-hashes are connected into a family, and a family is cut into groups of
-   bounded size, neighbours by min-hash together.
-3. For each group the union of its tokens is stored. How many of a set's tokens
-   lie in a group's union bounds its overlap with every member, so only groups
-   that reach the limit are opened.
+   min-hashes are connected into a family, and a large family is cut into groups
+   of bounded size, neighbours by min-hash together.
+3. For each group the union of its tokens is stored, as a bit array. How many of a
+   set's tokens lie in it bounds the set's overlap with every member, so a group
+   is opened only for the sets that can reach the limit there.
 4. In an opened group the exact overlaps decide, and links become components.
 
 The number of bands follows from the limit: two sets right at it share no band
@@ -21,18 +21,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from digiscore.llm.common import BROADCAST_IDS, components, staged, table, word_hashes, words_of
+from digiscore.llm.common import BROADCAST_IDS, components, mark_ids, staged, table, word_hashes, words_of
 
 #: Probability with which a link at the limit may stay unseen, and most min-hashes of a set.
 MISS, MAX_HASHES = 1e-9, 160
 #: Sets in a group; a task holds two groups at a time.
 GROUP_SIZE = 256
-#: Sets in the families that one task takes together.
-TASK_SETS = 2_000
+#: Groups whose sets, and groups whose unions, one task compares.
+QUERY_GROUPS, UNION_GROUPS = 4, 64
+#: Sets in the families that one task takes together, and most tasks that cut large families into groups.
+TASK_SETS, MAX_CUTS = 2_000, 10_000
 #: Words hashed at a time.
 CHUNK_WORDS = 400_000
 
@@ -197,14 +198,17 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     ties = keys.join(hubs, "key").groupBy("doc_id").agg(F.collect_set("hub").alias("hubs"))
     ties = ties.select(F.explode(F.concat(F.array("doc_id"), "hubs")).alias("a"), F.array_min("hubs").alias("b"))
     family = components(ties)
-    by_hash = Window.partitionBy("component").orderBy("near", "id")
+    large = family.groupBy("component").count().where(F.col("count") > GROUP_SIZE)
     near = prints.join(equal, ["doc_id", "d1", "d2", "n_shingles"], "left_semi")
     near = near.select(F.col("doc_id").alias("id"), F.get("bands", F.lit(0)).alias("near"), "d1").distinct()
-    members = family.join(near, "id").withColumn("part", F.floor((F.row_number().over(by_hash) - 1) / GROUP_SIZE))
-    sizes = members.groupBy("component").agg((F.max("part") + 1).alias("parts"))
-    members = staged(members.join(sizes, "component").select("id", "component", "part", "parts", "d1"), "members")
-
-    edges = group_links(docs, members, n, percent)
+    members = staged(mark_ids(family.join(near, "id"), large, "component", "is_large"), "members")
+
+    edges = family_links(docs, members.where("not is_large"), n, percent)
+    if n_large := members.where("is_large").count():
+        order = ["component", "near", "id"]
+        cut = members.where("is_large").repartitionByRange(min(MAX_CUTS, -(-n_large // TASK_SETS)), *order).sortWithinPartitions(*order)
+        groups = staged(cut.withColumn("part", F.floor(F.monotonically_increasing_id() / GROUP_SIZE)), "groups")
+        edges = edges.union(group_links(docs, groups, n, percent))
     linked_ids = components(edges)
     classes = equal.join(linked_ids, equal.doc_id == linked_ids.id, "left").select(
         "d1", "d2", "n_shingles", F.coalesce("component", "doc_id").alias("class")
@@ -214,11 +218,9 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     )
 
 
-def group_links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of each family."""
-    count = members.count()
-    tasks = max(1, count // TASK_SETS)
-    listed = F.broadcast(members) if count <= BROADCAST_IDS else members
+def token_sets(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """``members`` (id, d1, component, part) with the column tokens, read from their texts."""
+    listed = F.broadcast(members) if members.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else members
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(listed, "id")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,32 +230,78 @@ def group_links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Da
                 sets = [shingles(t.as_py(), n) for t in part.column("text")]
                 # A repeated doc_id may bring another text; only the member's own set counts.
                 own = [digest(s) == d.as_py() for s, d in zip(sets, part.column("d1"))]
-                kept = part.drop_columns(["text", "d1"]).append_column("tokens", pa.array([s.tobytes() for s in sets], pa.binary()))
-                yield kept.filter(pa.array(own))
+                yield part.drop_columns(["text"]).append_column("tokens", pa.array([s.tobytes() for s in sets], pa.binary())).filter(pa.array(own))
 
-    sets = texts.select("id", "component", "part", "parts", "d1", "text").mapInArrow(
-        tokens, "id long, component long, part long, parts long, tokens binary"
-    )
-    # Every two groups of a family meet in one task; small families share a task.
-    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "id", "component", "part", "tokens",
-        F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-    ).withColumn("task", F.when(F.col("high") == 0, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.xxhash64("component", "low", "high")))
+    return texts.select("id", "d1", "component", "part", "text").mapInArrow(tokens, "id long, d1 long, component long, part long, tokens binary")
+
+
+def links_of(groups: list[pd.DataFrame], percent: int) -> pd.DataFrame:
+    """Links (a, b) within one group of sets, or between two."""
+    rows = pd.concat(groups)
+    ids = rows["id"].to_numpy()
+    label = linked([np.frombuffer(t, np.uint64) for t in rows["tokens"]], len(groups[0]), percent)
+    joined = label != np.arange(len(rows))
+    return pd.DataFrame({"a": ids[joined], "b": ids[label[joined]]})
+
+
+def family_links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of each family of one group; a task takes many families."""
+    tasks = max(1, members.count() // TASK_SETS)
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        out: list[np.ndarray] = []
-        for (_, low, high), g in rows.groupby(["component", "low", "high"], sort=False):
-            g = g.sort_values(["part", "id"])
-            if len(g) < 2:
-                continue
-            ids = g["id"].to_numpy()
-            left = len(g) if low == high else int((g["part"] == low).sum())
-            label = linked([np.frombuffer(t, np.uint64) for t in g["tokens"]], left, percent)
-            joined = label != np.arange(len(g))
-            out.append(np.stack([ids[joined], ids[label[joined]]], axis=1))
-        return pd.DataFrame(np.concatenate(out) if out else np.empty((0, 2), np.int64), columns=["a", "b"])
-
-    return pairs.groupBy("task").applyInPandas(links, "a long, b long")
+        return pd.concat([links_of([g], percent) for _, g in rows.groupby("component", sort=False)])
+
+    sets = token_sets(docs, members.withColumn("part", F.lit(0).cast("long")), n)
+    return sets.groupBy(F.pmod(F.xxhash64("component"), F.lit(tasks))).applyInPandas(links, "a long, b long")
+
+
+def union_bits(rows: pd.DataFrame) -> pd.DataFrame:
+    """The union of a group's tokens as a bit array with at least 8 bits for each."""
+    tokens = np.unique(np.concatenate([np.frombuffer(t, np.uint64) for t in rows["tokens"]]))
+    bits = np.zeros(1 << (8 * len(tokens) - 1).bit_length(), np.uint8)
+    bits[tokens & np.uint64(len(bits) - 1)] = 1
+    return rows[["component", "part"]].head(1).assign(bits=[np.packbits(bits).tobytes()])
+
+
+def group_links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of each family of several groups (column part)."""
+    sets = staged(token_sets(docs, members.select("id", "d1", "component", "part"), n).dropDuplicates(["id", "d1"]), "sets-in-groups")
+    unions = staged(sets.groupBy("component", "part").applyInPandas(union_bits, "component long, part long, bits binary"), "unions")
+    sizes = unions.groupBy("component").agg(F.ceil(F.count("*") / QUERY_GROUPS).alias("queries"), F.ceil(F.count("*") / UNION_GROUPS).alias("asked"))
+    sizes = F.broadcast(sizes) if sizes.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else sizes
+
+    def every(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(size) - 1))
+
+    def reached(given: pd.DataFrame, groups: pd.DataFrame) -> pd.DataFrame:
+        """The groups that each set could have a link in, its own included."""
+        out = [pd.DataFrame({"id": [], "d1": [], "part": [], "other": []}, dtype=np.int64)]
+        if len(given) and len(groups):
+            tokens = [np.frombuffer(t, np.uint64) for t in given["tokens"]]
+            lengths = np.array([len(t) for t in tokens])
+            flat, starts = np.concatenate(tokens), np.cumsum([0, *lengths[:-1]])
+            for part, bits in zip(groups["part"], groups["bits"]):
+                held = np.unpackbits(np.frombuffer(bits, np.uint8))
+                bound = np.add.reduceat(held[flat & np.uint64(len(held) - 1)], starts, dtype=np.int64)
+                out.append(given.loc[100 * bound >= percent * lengths, ["id", "d1", "part"]].assign(other=part))
+        return pd.concat(out)
+
+    keys = ["component", "query", "ask"]
+    queries = sets.join(sizes, "component").withColumn("query", F.pmod(F.xxhash64("part"), "queries")).withColumn("ask", every("asked"))
+    asked = unions.join(sizes, "component").withColumn("ask", F.pmod(F.xxhash64("part"), "asked")).withColumn("query", every("queries"))
+    pairs = queries.select(*keys, "id", "d1", "part", "tokens").groupBy(*keys).cogroup(asked.select(*keys, "part", "bits").groupBy(*keys))
+    pairs = staged(pairs.applyInPandas(reached, "id long, d1 long, part long, other long"), "reached")
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        groups = [g for _, g in rows.groupby("part")]
+        if len(groups) == 1 and rows["low"].iloc[0] != rows["high"].iloc[0]:
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)  # no set of the other group can have a link here
+        return links_of(groups, percent)
+
+    opened = pairs.join(sets.select("id", "d1", "tokens"), ["id", "d1"]).select(
+        "id", "part", "tokens", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    )
+    return opened.groupBy("low", "high").applyInPandas(links, "a long, b long")
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
