@@ -79,7 +79,7 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float] | float]) -> Data
 
 
 def with_copies(docs: DataFrame, targets: dict[str, dict[str, float] | float] = TARGETS, seed: int = 0, budget: int | None = None) -> DataFrame:
-    """``docs`` with ``mixed``, a struct of topic, n_tokens, rate and copies.
+    """``docs`` with ``mixed``, a struct of topic, n_tokens, rate and copies, in place of any column of that name.
 
     ``budget`` is how many tokens the sample should have; without one it is as many
     as ``docs`` has. ``rate`` is how often the document should appear and ``copies``
@@ -112,7 +112,7 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float] | float] = TARGETS,
     ``probability`` is the chance of at least one copy, ``is_sampled`` whether there
     is one. The rest is as in ``with_copies``.
     """
-    return with_copies(docs, targets, seed, budget).select(
+    return with_copies(docs.select("doc_id", "text", "source", "lang"), targets, seed, budget).select(
         "doc_id", "source", "lang", "mixed.topic", "mixed.n_tokens", F.least("mixed.rate", F.lit(1.0)).alias("probability"),
         (F.col("mixed.copies") > 0).alias("is_sampled"), "mixed.rate", "mixed.copies",
     )

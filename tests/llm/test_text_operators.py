@@ -329,3 +329,15 @@ def test_pipeline_decides_for_each_row(spark, sf001):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, prose(4, 80)), (1, t), (3, u), (7, v)])
     mixed = corpus_pipeline.mix_sources(spark, table.where("doc_id is null"), sf001)
     assert mixed.count() == 2
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, sf001):
+    import corpus_pipeline
+
+    names = ["row_id", "is_copy", "doc", "copy", "copies", "mixed", "cell_rate", "is_drawn", "component_id"]
+    table = spark.read.parquet(f"{sf001}/documents.parquet").limit(30).select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, table, sf001)
+        assert out.columns == table.columns, name
+        assert {tuple(r[n] for n in names) for r in out.collect()} <= {tuple(f"{n}{r.doc_id}" for n in names) for r in table.collect()}, name
+    assert corpus_pipeline.pack_sequences(spark, table, sf001).where("start = 0").count() == 30
