@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from digiscore.llm import chat_format, language_id, lm_scoring, ngram_join, packing, quality_rules, secret_scan, source_mixing, top_k_search, url_filter
+from digiscore.llm.common import components
 
 ODD_TEXTS = [None, "", " \t\n", "a", "a b", "word " * 30_000, "é\u00a0ß #x | y\n\n#x | y\nz", "same text here\nsame text here"]
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, id string"
@@ -97,6 +98,15 @@ def test_similar_documents_match_all_pairs(spark, n, percent, monkeypatch):
     assert ngram_join.similar_documents(docs(spark, []), n, percent).count() == 0
 
 
+def test_long_chains_settle_in_few_rounds(spark):
+    # Ids rise along the chain, and its smallest one is at the far end.
+    chain = [*range(1000, 1200), 1]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long")
+    got = components(edges, max_rounds=12).collect()
+    assert sorted(r.id for r in got) == sorted(chain)
+    assert {r.component for r in got} == {1}
+
+
 def test_band_shape_misses_no_link():
     for percent in (50, 80, 90, 95):
         bands, rows = ngram_join.band_shape(percent)
