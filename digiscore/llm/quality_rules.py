@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digiscore.llm.common import mark_ids, table
+from digiscore.llm.common import BROADCAST_IDS, mark_ids, table
 
 #: Buckets of the hashed n-grams: the model's size, whatever the corpus.
 BUCKETS = 10_000
@@ -27,8 +27,6 @@ PRIOR = 10_000.0
 #: The limit's place between the mean scores of good documents (0) and bad ones (1): a good
 #: document lost costs more than a bad one kept.
 LIMIT_PLACE = 2 / 3
-#: Most labelled documents that the limit is set on.
-LIMIT_DOCUMENTS = 20_000
 
 SPACE = " \t\n\u000b\f\r"
 
@@ -99,16 +97,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[float], float]:
     """(log ratios, limit) from documents (doc_id, text) and labels (doc_id, quality 0 or 1, toxic 0 or 1).
 
     Half of the trusted documents, those labelled good and not toxic, are
-    counted. The limit lies between the mean score of the other half and that
-    of the documents labelled bad; texts that fail the fixed rules don't
+    counted. The limit lies between the mean score of the whole other half and
+    that of all documents labelled bad; texts that fail the fixed rules don't
     count for it. Without documents of both kinds there is no limit.
     """
     is_good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     is_counted = is_good & (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
     ratios = fit_log_ratios(docs, labels.where(is_counted).select("doc_id"))
     left_out = labels.where(F.col("doc_id").isNotNull() & ((is_good & ~is_counted) | (F.col("quality") == 0)))
-    chosen = left_out.select("doc_id", is_good.alias("is_good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LIMIT_DOCUMENTS)
-    scores = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("is_good", judge(F.col("text"), ratios).alias("v"))
+    chosen = left_out.select("doc_id", is_good.alias("is_good"))
+    chosen = F.broadcast(chosen) if chosen.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else chosen
+    scores = docs.select("doc_id", "text").join(chosen, "doc_id").select("is_good", judge(F.col("text"), ratios).alias("v"))
     means = {r.is_good: r.score for r in scores.where("not v.base_failed").groupBy("is_good").agg(F.avg("v.log_ratio").alias("score")).collect()}
     return ratios, (1 - LIMIT_PLACE) * means[True] + LIMIT_PLACE * means[False] if len(means) == 2 else -math.inf
 

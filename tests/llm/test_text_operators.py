@@ -107,6 +107,14 @@ def test_long_chains_settle_in_few_rounds(spark):
     assert {r.component for r in got} == {1}
 
 
+def test_two_groups_of_copies_need_one_link():
+    # Made-up sets: 40 near copies in two groups, and one unrelated set in each.
+    copies = [np.array([*range(100), 1000 + i], np.uint64) for i in range(40)]
+    other = [np.arange(5000, 5100, dtype=np.uint64), np.arange(6000, 6100, dtype=np.uint64)]
+    label = ngram_join.linked([*copies[:20], other[0], *copies[20:], other[1]], 21, 90)
+    assert [(i, x) for i, x in enumerate(label) if i != x] == [(21, 0)]
+
+
 def test_band_shape_misses_no_link():
     for percent in (50, 80, 90, 95):
         bands, rows = ngram_join.band_shape(percent)
@@ -351,3 +359,15 @@ def test_pipeline_keeps_columns_of_any_name(spark, sf001):
         assert out.columns == table.columns, name
         assert {tuple(r[n] for n in names) for r in out.collect()} <= {tuple(f"{n}{r.doc_id}" for n in names) for r in table.collect()}, name
     assert corpus_pipeline.pack_sequences(spark, table, sf001).where("start = 0").count() == 30
+
+
+def test_quality_limit_is_set_on_all_labelled_documents(spark, monkeypatch):
+    # Made-up texts: every score is replaced by the text's number, so the limit follows from plain means.
+    monkeypatch.setattr(quality_rules, "judge", lambda text, ratios: F.struct(F.lit(False).alias("base_failed"), text.cast("double").alias("log_ratio")))
+    n = 50_000
+    texts = spark.range(n).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    labels = texts.select("doc_id", F.lit(0).alias("quality"), F.lit(0).alias("toxic"))
+    good = spark.range(n, n + 50).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    texts = texts.union(good.select("doc_id", F.lit("0")))
+    limit = quality_rules.fit(texts, labels.union(good))[1]
+    assert limit == pytest.approx(quality_rules.LIMIT_PLACE * (n - 1) / 2)
