@@ -108,3 +108,13 @@ def test_too_few_distinct_rows(spark):
     x[:5, 0] = 1.0
     with pytest.raises(mdl.ModelInputError):
         fit_segment_model(_features(spark, x))
+
+
+def test_one_pass_gives_moments_and_covariance(spark):
+    x = np.random.default_rng(4).normal(1e6, 3, (200, len(MODEL_INPUTS)))
+    x[:, 2] = 5.0  # a constant input
+    inputs = _inputs(spark, x)
+    m, cov = mdl.moments_and_covariance(inputs)
+    assert m.means == pytest.approx(x.mean(0)) and m.rows == 200
+    scaled = (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1)
+    assert np.allclose(cov, scaled.T @ scaled / 200, atol=1e-9)
