@@ -371,3 +371,10 @@ def test_quality_limit_is_set_on_all_labelled_documents(spark, monkeypatch):
     texts = texts.union(good.select("doc_id", F.lit("0")))
     limit = quality_rules.fit(texts, labels.union(good))[1]
     assert limit == pytest.approx(quality_rules.LIMIT_PLACE * (n - 1) / 2)
+
+
+def test_quality_limit_judges_each_text_once(spark, capsys):
+    chosen = spark.createDataFrame([(0, True)], "doc_id long, is_good boolean")
+    scores = quality_rules.left_out_scores(docs(spark, ["a few words"]), chosen, [0.0] * quality_rules.BUCKETS)
+    scores.groupBy("is_good").agg(F.avg("score")).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 1
