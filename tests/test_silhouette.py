@@ -61,3 +61,13 @@ def test_estimate_within_five_percent(spark):
     r = silhouette(_df(spark, x, lab), ["x0", "x1"], "label", error=0.05, chunk=200)
     assert 200 <= r.probe_rows <= 1500
     assert abs(r.silhouette - exact) <= 0.05 * abs(exact)
+
+
+def test_estimate_of_a_small_mean_needs_few_points(spark):
+    rng = np.random.default_rng(3)
+    lab = rng.integers(0, 2, size=6000)
+    x = rng.normal(size=(6000, 2)) + 0.8 * lab[:, None]
+    exact = brute(x, lab)
+    r = silhouette(_df(spark, x, lab), ["x0", "x1"], "label", error=0.05, chunk=300)
+    assert abs(r.silhouette - exact) <= 0.05 * abs(exact)
+    assert r.probe_rows < 1500
