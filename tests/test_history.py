@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from digiscore.config import FEATURE_COLUMNS, date_range, shift_date
+from digiscore.operators import features
 from digiscore.operators.features import build_feature_history, build_features
 from digiscore.sources.raw import RawDrops
 from helpers import normalise
+from test_late_data import write_raw
 
 
 import pytest
@@ -30,6 +34,15 @@ def test_history_equals_single_dates(spark, odd_dir, days):
     hist.unpersist()
 
 
+def test_more_customers_are_dealt_to_more_tasks(spark, scratch_dir, monkeypatch):
+    write_raw(spark, scratch_dir, {"customers": [{"customer_id": f"C{i}", "ingest_date": "2025-03-01"} for i in range(60)]})
+    monkeypatch.setattr(features, "CUSTOMERS_PER_TASK", 3)
+    hist = build_feature_history(RawDrops(spark, scratch_dir), ["2025-03-01", "2025-03-02"])
+    tasks = [r[0] for r in hist.select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 120
+    assert len(set(tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _write(spark, folder, name, cols, rows):
     spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
 
